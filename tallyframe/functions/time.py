@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def utc_micros(ntz: Column) -> Column:
     """Microseconds since the epoch of a UTC wall-clock ``TIMESTAMP_NTZ``."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ntz)
+    return F.timestamp_diff("MICROSECOND", _epoch(), ntz)
 
 
 def utc_to_instant(ntz: Column) -> Column:
@@ -25,4 +26,17 @@ def utc_to_instant(ntz: Column) -> Column:
 
 def instant_to_utc(ts: Column) -> Column:
     """The UTC wall-clock ``TIMESTAMP_NTZ`` of an instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
+
+
+def floor_utc(ntz: Column, unit_micros: int) -> Column:
+    """A UTC wall-clock ``TIMESTAMP_NTZ`` rounded down to a multiple of ``unit_micros``.
+
+    Unlike ``date_trunc``, which returns a session-zone ``TIMESTAMP``, the
+    result keeps the ``TIMESTAMP_NTZ`` type.
+    """
+    return F.timestamp_add("MICROSECOND", -F.pmod(utc_micros(ntz), F.lit(unit_micros)), ntz)
+
+
+SECOND_MICROS = 1_000_000
+HOUR_MICROS = 3_600_000_000

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.text import trim_control
 from tallyframe.functions.values import datetime_text, integer_text
 from tallyframe.operators.ids import dense_ids
 
@@ -21,7 +22,7 @@ ORDER_COLUMNS = ("orderId", "itemId", "quantity", "price", "timestamp")
 
 # Order in which rows are numbered for new ids: time first, then the other
 # order fields; ascending with nulls first, strings in code-point order.
-ID_ORDER = [F.col(c).asc_nulls_first() for c in ("timestamp", "orderId", "itemId", "quantity", "price")]
+ID_ORDER = ("timestamp", "orderId", "itemId", "quantity", "price")
 
 
 def _typed() -> dict[str, Column]:
@@ -99,7 +100,7 @@ def valid_orders(df: DataFrame) -> DataFrame:
 
 def surrogate_ids(orders: DataFrame, after: int) -> DataFrame:
     """Number typed orders ``after + 1 ...`` in time order, continuing a table's sequence."""
-    return dense_ids(orders, ID_ORDER, after + 1)
+    return dense_ids(orders, [F.col(c).asc_nulls_first() for c in ID_ORDER], after + 1)
 
 
 def resent_lines_dedup(df: DataFrame) -> DataFrame:
@@ -186,3 +187,20 @@ def export_file_audit(df: DataFrame) -> DataFrame:
         F.count(F.when(F.col("ok"), F.lit(1))).alias("valid"),
         F.count(F.when(~F.col("ok"), F.lit(1))).alias("rejected"),
     )
+
+
+def item_id_variants(item_ids: DataFrame) -> DataFrame:
+    """Groups of raw item ids equal after trimming and upper-casing, with rows per id and source.
+
+    ``item_ids`` holds ``itemId`` and ``source``.  Rows are first counted per
+    (normalized, itemId, source), so the window that counts spellings per
+    normalized id sees a handful of rows per id, however hot the item.
+    """
+    normalized = F.upper(trim_control(F.col("itemId")))
+    counts = (
+        item_ids.where(F.col("itemId").isNotNull())
+        .groupBy(normalized.alias("normalized"), "itemId", "source")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    spellings = F.size(F.collect_set("itemId").over(Window.partitionBy("normalized")))
+    return counts.select("*", spellings.alias("_spellings")).where(F.col("_spellings") >= 2).drop("_spellings")

@@ -32,7 +32,7 @@ def build_session(app_name: str = "tallyframe", master: str | None = None, **con
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_SETTINGS, "spark.ui.enabled": "false", **conf}.items():
+    for key, value in {**JOB_SETTINGS, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
