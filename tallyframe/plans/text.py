@@ -36,7 +36,14 @@ def text_to_csv_job(spark: SparkSession, input_path: str, output_path: str, inpu
 
 
 def write_lines_csv(lines: DataFrame, output_path: str) -> None:
-    csv_sink(line_projection(lines), output_path, quote=" ", quote_all=False)
+    """Write lines, trimmed of characters up to U+0020, quoted with a space.
+
+    The CSV writer trims fields by default, but not a run of trailing spaces
+    when the space is also the quote character, so lines are trimmed first
+    and every line follows the same rule.
+    """
+    trimmed = lines.select(trim_control(F.col("value")).alias("value"))
+    csv_sink(trimmed, output_path, quote=" ", quote_all=False)
 
 
 def word_count_job(spark: SparkSession, input_path: str, output_path: str, input_format: str = "text") -> None:
@@ -56,19 +63,15 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
 def ordered_readback(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the CSV parts below ``path`` in file-name and file order, numbered from 1.
 
-    Each line is trimmed as a line reader does and split at its last comma
-    into ``word`` and ``count``.
+    Each line is trimmed as a line reader does and parsed as a CSV record
+    into ``word`` and ``count`` (the writer quotes words such as ``#tag``).
     """
     lines = csv_parts_scan(spark, path, ordered=True)
     numbered = dense_ids(
         lines, [F.col("file_path"), F.col("block_start"), F.col("line_in_block")], 1, id_col="position"
     )
-    text = trim_control(F.col("value"))
-    return numbered.select(
-        "position",
-        F.regexp_extract(text, r"^(.*),[0-9]+$", 1).alias("word"),
-        F.regexp_extract(text, r",([0-9]+)$", 1).cast("long").alias("count"),
-    )
+    parsed = F.from_csv(trim_control(F.col("value")), WORD_COUNT_SCHEMA, _VERBATIM)
+    return numbered.select("position", parsed.word.alias("word"), parsed["count"].alias("count"))
 
 
 # ---------------------------------------------------------------- reports
