@@ -33,23 +33,33 @@ def field_type(doc: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(doc, f"$.{name}", "variant"))
 
 
-def string_field(doc: Column, name: str) -> tuple[Column, Column]:
-    """(value, ok) of a required JSON string field."""
-    ok = F.coalesce(field_type(doc, name) == "STRING", F.lit(False))
-    return F.when(ok, F.try_variant_get(doc, f"$.{name}", "string")), ok
-
-
-def int_field(doc: Column, name: str) -> tuple[Column, Column]:
-    """(value, ok) of an optional JSON integer field within 32 bits."""
-    kind = field_type(doc, name)
-    value = F.when(kind == "BIGINT", F.try_variant_get(doc, f"$.{name}", "int"))
-    ok = kind.isNull() | (kind == "VOID") | value.isNotNull()
-    return value, ok
-
-
-def time_field(doc: Column, name: str) -> tuple[Column, Column]:
-    """(value, ok) of an optional date-time string field, as UTC TIMESTAMP_NTZ."""
-    kind = field_type(doc, name)
-    value = F.when(kind == "STRING", zoned_datetime_text(F.try_variant_get(doc, f"$.{name}", "string")))
+def field_lookups(doc: Column) -> list[Column]:
+    """For every order field: its JSON type ``_t_<name>`` and raw value ``_v_<name>``.
+
+    Strings are read as strings and numbers as 32-bit integers (null when out
+    of range); the type decides afterwards whether the value counts.
+    """
+    as_type = {"orderId": "string", "itemId": "string", "quantity": "int", "price": "int", "timestamp": "string"}
+    cols = []
+    for name in ORDER_FIELDS:
+        cols.append(field_type(doc, name).alias(f"_t_{name}"))
+        cols.append(F.try_variant_get(doc, f"$.{name}", as_type[name]).alias(f"_v_{name}"))
+    return cols
+
+
+def typed_fields() -> list[Column]:
+    """From the lookups: each field's value (null when failing) and ``_ok_<name>``."""
+    cols = []
+    for name in ("orderId", "itemId"):
+        ok = F.coalesce(F.col(f"_t_{name}") == "STRING", F.lit(False))
+        cols += [F.when(ok, F.col(f"_v_{name}")).alias(name), ok.alias(f"_ok_{name}")]
+    for name in ("quantity", "price"):
+        kind = F.col(f"_t_{name}")
+        value = F.when(kind == "BIGINT", F.col(f"_v_{name}"))
+        ok = kind.isNull() | (kind == "VOID") | value.isNotNull()
+        cols += [value.alias(name), ok.alias(f"_ok_{name}")]
+    kind = F.col("_t_timestamp")
+    value = F.when(kind == "STRING", zoned_datetime_text(F.col("_v_timestamp")))
     ok = kind.isNull() | (kind == "VOID") | value.isNotNull()
-    return value, ok
+    cols += [value.alias("timestamp"), ok.alias("_ok_timestamp")]
+    return cols

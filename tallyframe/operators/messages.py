@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.messages import int_field, json_object, string_field, time_field
+from tallyframe.functions.messages import field_lookups, json_object, typed_fields
 from tallyframe.functions.time import instant_to_utc, utc_micros, utc_to_instant
 
 DECODED_COLUMNS = ("orderId", "itemId", "quantity", "price", "timestamp")
@@ -22,32 +22,22 @@ def decode_orders(df: DataFrame, keep: tuple[str, ...] = ("topic", "partition",
     orderId, itemId, quantity, price, timestamp.  Failing fields are null;
     the other fields keep their decoded values.  The ``keep`` columns pass
     through unchanged.
+
+    The body is parsed once, each field is looked up once, and the time text
+    is parsed once, in successive projections that Spark keeps apart because
+    their outputs are used several times.
     """
-    doc = json_object(F.col("value"))
-    order_id, order_id_ok = string_field(F.col("_doc"), "orderId")
-    item_id, item_id_ok = string_field(F.col("_doc"), "itemId")
-    quantity, quantity_ok = int_field(F.col("_doc"), "quantity")
-    price, price_ok = int_field(F.col("_doc"), "price")
-    ts, ts_ok = time_field(F.col("_doc"), "timestamp")
-    parsed = df.select(*keep, doc.alias("_doc"))
-    fields = parsed.select(
-        *keep,
-        F.col("_doc").isNotNull().alias("_object"),
-        order_id.alias("orderId"),
-        order_id_ok.alias("_orderId_ok"),
-        item_id.alias("itemId"),
-        item_id_ok.alias("_itemId_ok"),
-        quantity.alias("quantity"),
-        quantity_ok.alias("_quantity_ok"),
-        price.alias("price"),
-        price_ok.alias("_price_ok"),
-        ts.alias("timestamp"),
-        ts_ok.alias("_timestamp_ok"),
-    )
+    parsed = df.select(*keep, json_object(F.col("value")).alias("_doc"))
+    looked_up = parsed.select(*keep, F.col("_doc").isNotNull().alias("_object"), *field_lookups(F.col("_doc")))
+    typed = looked_up.select(*keep, "_object", *typed_fields())
     reason = F.when(~F.col("_object"), F.lit("malformed"))
     for name in DECODED_COLUMNS:
-        reason = reason.when(~F.col(f"_{name}_ok"), F.lit(name))
-    return fields.select(*keep, *DECODED_COLUMNS, reason.alias("reason"))
+        reason = reason.when(~F.col(f"_ok_{name}"), F.lit(name))
+    decoded = typed.select(*keep, *DECODED_COLUMNS, reason.alias("reason"))
+    # Filters on the decoded columns would otherwise be pushed below these
+    # projections with the parse inlined into every condition; passing the
+    # row through a one-element generator keeps them above it.
+    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
 def good_orders(decoded: DataFrame, require_time: bool = True) -> DataFrame:
