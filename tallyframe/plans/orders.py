@@ -15,7 +15,7 @@ from tallyframe.plans import table, table_path
 from tallyframe.session import new_work_dir
 from tallyframe.sources.jdbc import id_range_predicates
 from tallyframe.sources.messages import publish_messages
-from tallyframe.sources.tables import ORDERS_SCHEMA, WINDOW_COUNTS_SCHEMA, append_table, max_id, read_table
+from tallyframe.sources.tables import ORDERS_SCHEMA, WINDOW_COUNTS_SCHEMA, append_table, max_id, read_table, read_table_or_empty
 
 # Event-time span covered by the daily exports: [start, end).
 EXPORT_PERIOD = ("2024-05-01 00:00:00", "2024-05-12 00:00:00")
@@ -43,11 +43,11 @@ def orders_load_job(spark: SparkSession, export_rows: DataFrame, orders_table: s
     Resent copies count once.  New ids continue above the table's current
     maximum, in time order.  Returns (appended rows, rejected rows with reason).
     """
-    existing = read_table(spark, orders_table, ORDERS_SCHEMA)
+    existing = read_table_or_empty(spark, orders_table, ORDERS_SCHEMA)
     after = max_id(existing)
     numbered = O.surrogate_ids(O.valid_orders(export_rows), after)
     append_table(numbered, orders_table)
-    appended = read_table(spark, orders_table, ORDERS_SCHEMA).where(F.col("id") > after)
+    appended = read_table_or_empty(spark, orders_table, ORDERS_SCHEMA).where(F.col("id") > after)
     return appended, O.orders_rejects(export_rows)
 
 
@@ -163,9 +163,9 @@ def backfill_window_counts_job(spark: SparkSession, orders: DataFrame, window_ta
     Orders without a time are left out.  New rows get ids above the table's
     maximum.  Returns the appended rows.
     """
-    existing = read_table(spark, window_table, WINDOW_COUNTS_SCHEMA)
+    existing = read_table_or_empty(spark, window_table, WINDOW_COUNTS_SCHEMA)
     after = max_id(existing)
     counts = window_counts(orders.where(F.col("timestamp").isNotNull()), duration)
     new = counts.join(existing.select(*WINDOW_KEY), list(WINDOW_KEY), "left_anti")
     append_table(dense_ids(new, [F.col("startTime"), F.col("itemId")], after + 1), window_table)
-    return read_table(spark, window_table, WINDOW_COUNTS_SCHEMA).where(F.col("id") > after)
+    return read_table_or_empty(spark, window_table, WINDOW_COUNTS_SCHEMA).where(F.col("id") > after)

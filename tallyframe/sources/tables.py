@@ -49,6 +49,13 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return reader.parquet(path)
 
 
+def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a table folder, or no rows when nothing was written there yet."""
+    if path_exists(spark, path):
+        return read_table(spark, path, schema)
+    return spark.createDataFrame([], schema)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append the rows of ``df`` to a Parquet table folder."""
     df.write.mode("append").parquet(path)
