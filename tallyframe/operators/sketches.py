@@ -1,6 +1,6 @@
-"""Approximate per-group statistics with bounded-size sketches.
+"""Per-group distinct counts, quantiles and heavy hitters.
 
-Each sketch has a fixed size per group, so a hot item costs one sketch per
+Sketches have a bounded size per group, so a hot item costs one sketch per
 task in the shuffle, however many messages it has.
 """
 
@@ -10,8 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_per_group(df: DataFrame, group: str, value: str, out: str, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct ``value``s of each ``group``."""
+def distinct_per_group(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """Number of distinct non-null ``value``s of each ``group``, counted exactly.
+
+    With many groups a HyperLogLog sketch per group and task would outweigh
+    the data, and small groups would miss by one value in a hundred.  Two
+    aggregations instead: (group, value) pairs are deduplicated map-side and
+    shuffled by the pair, so a hot group is spread over all tasks, then the
+    pairs are counted per group, again combined map-side.
+    """
+    pairs = df.where(F.col(value).isNotNull()).select(group, value).distinct()
+    return pairs.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias(out))
+
+
+def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, relative_error: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of the distinct ``value``s of each ``group``, for few large groups."""
     return df.groupBy(group).agg(F.approx_count_distinct(value, rsd=relative_error).cast("double").alias(out))
 
 

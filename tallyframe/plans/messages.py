@@ -43,7 +43,7 @@ def message_lateness_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 def distinct_orders_per_item_approx(spark: SparkSession, base: str) -> DataFrame:
     good = M.good_orders(M.decode_orders(_messages(spark, base), keep=()), require_time=False)
-    return S.distinct_per_group(good, "itemId", "orderId", "orders", relative_error=0.01)
+    return S.distinct_per_group(good, "itemId", "orderId", "orders")
 
 
 def price_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:

@@ -217,3 +217,7 @@ FROM (SELECT "itemId", CAST(count(*) AS INTEGER) AS count, time_bucket(INTERVAL
 WHERE NOT EXISTS (SELECT 1 FROM stored_window_counts w
                   WHERE w."itemId" = c."itemId" AND w."startTime" = c."startTime" AND w."endTime" = c."endTime")
 """
+
+DISTINCT_ORDERS_PER_ITEM_SQL = f"""
+SELECT "itemId", CAST(count(DISTINCT "orderId") AS DOUBLE) AS orders FROM ({GOOD_MESSAGES_SQL}) GROUP BY "itemId"
+"""

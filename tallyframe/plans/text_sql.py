@@ -84,3 +84,7 @@ SELECT CASE WHEN t = '' THEN '""'
             ELSE t END AS line
 FROM (SELECT {_TRIMMED} AS t FROM text_lines)
 """
+
+FREQUENT_WORDS_SQL = f"""
+SELECT word, count FROM ({WORD_COUNTS_SQL}) WHERE count >= 0.001 * (SELECT count(*) FROM ({_WORDS}))
+"""
