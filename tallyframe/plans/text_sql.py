@@ -88,3 +88,7 @@ FROM (SELECT {_TRIMMED} AS t FROM text_lines)
 FREQUENT_WORDS_SQL = f"""
 SELECT word, count FROM ({WORD_COUNTS_SQL}) WHERE count >= 0.001 * (SELECT count(*) FROM ({_WORDS}))
 """
+
+TOKENIZED_LINES_SQL = r"""
+SELECT line_id, regexp_split_to_array(lower(value), '[ \t\n\x0B\f\r.,;"-]+') AS tokens FROM text_lines
+"""
