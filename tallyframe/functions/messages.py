@@ -48,7 +48,11 @@ def field_lookups(doc: Column) -> list[Column]:
 
 
 def typed_fields() -> list[Column]:
-    """From the lookups: each field's value (null when failing) and ``_ok_<name>``."""
+    """From the lookups: each field's value (null when failing) and ``_ok_<name>``.
+
+    The time is only parsed here; its flag comes from ``timestamp_ok`` in a
+    later projection, so the parse is not repeated inside the flag.
+    """
     cols = []
     for name in ("orderId", "itemId"):
         ok = F.coalesce(F.col(f"_t_{name}") == "STRING", F.lit(False))
@@ -58,8 +62,11 @@ def typed_fields() -> list[Column]:
         value = F.when(kind == "BIGINT", F.col(f"_v_{name}"))
         ok = kind.isNull() | (kind == "VOID") | value.isNotNull()
         cols += [value.alias(name), ok.alias(f"_ok_{name}")]
-    kind = F.col("_t_timestamp")
-    value = F.when(kind == "STRING", zoned_datetime_text(F.col("_v_timestamp")))
-    ok = kind.isNull() | (kind == "VOID") | value.isNotNull()
-    cols += [value.alias("timestamp"), ok.alias("_ok_timestamp")]
+    cols.append(F.when(F.col("_t_timestamp") == "STRING", zoned_datetime_text(F.col("_v_timestamp"))).alias("timestamp"))
     return cols
+
+
+def timestamp_ok() -> Column:
+    """Whether the decoded ``timestamp`` column holds a usable value or none was given."""
+    kind = F.col("_t_timestamp")
+    return kind.isNull() | (kind == "VOID") | F.col("timestamp").isNotNull()

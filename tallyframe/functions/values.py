@@ -28,15 +28,14 @@ def integer_text(col: Column) -> Column:
 
 
 def _wall_clock(text: Column) -> Column:
-    """TIMESTAMP_NTZ of text already known to start with DATETIME_TEXT."""
-    seconds = F.regexp_extract(text, r"^.{17}([0-9]{2}(\.[0-9]{1,6})?)", 1)
+    """TIMESTAMP_NTZ of ``YYYY-MM-DD?HH:MM:SS[.f]`` text whose shape is already checked."""
     return F.try_make_timestamp_ntz(
         F.substring(text, 1, 4).cast("int"),
         F.substring(text, 6, 2).cast("int"),
         F.substring(text, 9, 2).cast("int"),
         F.substring(text, 12, 2).cast("int"),
         F.substring(text, 15, 2).cast("int"),
-        seconds.cast("decimal(8,6)"),
+        F.substring(text, 18, 9).cast("decimal(8,6)"),
     )
 
 
@@ -49,15 +48,18 @@ def zoned_datetime_text(col: Column) -> Column:
     """UTC ``TIMESTAMP_NTZ`` of date-time text with an optional zone suffix.
 
     ``Z`` and no suffix mean UTC; ``+02:00`` is two hours ahead of UTC, so it
-    is subtracted.  Returns null when the text does not fit.
+    is subtracted.  Returns null when the text does not fit.  Once the shape
+    is checked, a sign six characters from the end can only start an offset.
     """
-    offset = F.regexp_extract(col, r"([+-])([0-9]{2}):([0-9]{2})$", 0)
-    minutes = F.when(
-        F.length(offset) == 6,
-        (F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 5, 2).cast("int"))
-        * F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)),
-    ).otherwise(F.lit(0))
+    sign = F.substring(col, -6, 1)
+    has_offset = (sign == "+") | (sign == "-")
+    offset = (F.substring(col, -5, 2).cast("int") * 60 + F.substring(col, -2, 2).cast("int")) * F.when(
+        sign == "-", F.lit(-1)
+    ).otherwise(F.lit(1))
+    length = F.length(col) - F.when(has_offset, F.lit(6)).when(col.endswith("Z"), F.lit(1)).otherwise(F.lit(0))
+    local = F.substring(col, F.lit(1), length)
+    minutes = F.when(has_offset, offset).otherwise(F.lit(0))
     return F.when(
         col.rlike(DATETIME_TEXT + ZONE_SUFFIX),
-        F.timestamp_add("MINUTE", -minutes, _wall_clock(col)),
+        F.timestamp_add("MINUTE", -minutes, _wall_clock(local)),
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.messages import field_lookups, json_object, typed_fields
+from tallyframe.functions.messages import field_lookups, json_object, timestamp_ok, typed_fields
 from tallyframe.functions.time import instant_to_utc, utc_micros, utc_to_instant
 
 DECODED_COLUMNS = ("orderId", "itemId", "quantity", "price", "timestamp")
@@ -29,7 +29,8 @@ def decode_orders(df: DataFrame, keep: tuple[str, ...] = ("topic", "partition",
     """
     parsed = df.select(*keep, json_object(F.col("value")).alias("_doc"))
     looked_up = parsed.select(*keep, F.col("_doc").isNotNull().alias("_object"), *field_lookups(F.col("_doc")))
-    typed = looked_up.select(*keep, "_object", *typed_fields())
+    typed = looked_up.select(*keep, "_object", "_t_timestamp", *typed_fields())
+    typed = typed.select("*", timestamp_ok().alias("_ok_timestamp"))
     reason = F.when(~F.col("_object"), F.lit("malformed"))
     for name in DECODED_COLUMNS:
         reason = reason.when(~F.col(f"_ok_{name}"), F.lit(name))
