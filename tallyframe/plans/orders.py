@@ -13,7 +13,7 @@ from tallyframe.operators.reconcile import multiset_diff
 from tallyframe.operators.windows import WINDOW_KEY, compare_counts, window_counts
 from tallyframe.plans import table, table_path
 from tallyframe.session import new_work_dir
-from tallyframe.sources.jdbc import id_range_predicates
+from tallyframe.sources.jdbc import id_range_predicates, jdbc_append
 from tallyframe.sources.messages import publish_messages
 from tallyframe.sources.tables import ORDERS_SCHEMA, WINDOW_COUNTS_SCHEMA, append_table, max_id, read_table, read_table_or_empty
 
@@ -51,6 +51,15 @@ def orders_load_job(spark: SparkSession, export_rows: DataFrame, orders_table: s
     return appended, O.orders_rejects(export_rows)
 
 
+def orders_load_jdbc(export_rows: DataFrame, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """Validate export rows and append the valid ones to an orders table over JDBC.
+
+    The database's sequence fills ``id``.  Returns the rejected rows with reason.
+    """
+    jdbc_append(O.valid_orders(export_rows), url, table, properties)
+    return O.orders_rejects(export_rows)
+
+
 def range_scan(spark: SparkSession, path: str, column: str = "id", lower: int = 1, upper: int = 1, partitions: int = 1) -> DataFrame:
     """Read a table folder as the union of disjoint, covering ranges of ``column``.
 
