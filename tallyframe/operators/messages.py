@@ -85,6 +85,26 @@ def drop_retries(df: DataFrame) -> DataFrame:
     return df.join(winners, ["topic", "partition", "offset"], "left_semi")
 
 
+def retry_free_orders(df: DataFrame) -> DataFrame:
+    """Good decoded messages, each producer retry group reduced to its least (partition, offset).
+
+    Copies share the body, so they decode alike; decoding first and keeping
+    per (key, body digest) the least position with its fields is one
+    map-side combined aggregation over small rows.
+    """
+    decoded = decode_orders(df, keep=("key", "value", "topic", "partition", "offset"))
+    good = body_digest(decoded.where(F.col("reason").isNull()))
+    first = good.groupBy("key", "body_digest").agg(
+        F.min(F.struct("partition", "offset", "topic", *DECODED_COLUMNS)).alias("first")
+    )
+    return first.select(
+        F.col("first.topic").alias("topic"),
+        F.col("first.partition").alias("partition"),
+        F.col("first.offset").alias("offset"),
+        *[F.col(f"first.{c}").alias(c) for c in DECODED_COLUMNS],
+    )
+
+
 def partition_offsets(df: DataFrame) -> DataFrame:
     """Per topic partition: messages read, first and last offset, last produce time."""
     return df.groupBy("topic", "partition").agg(

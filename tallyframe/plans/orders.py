@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.time import SECOND_MICROS, floor_utc
 from tallyframe.operators import orders as O
 from tallyframe.operators.ids import dense_ids
-from tallyframe.operators.messages import decode_orders, drop_retries, encode_orders, good_orders
+from tallyframe.operators.messages import decode_orders, encode_orders, good_orders, retry_free_orders
 from tallyframe.operators.reconcile import multiset_diff
 from tallyframe.operators.windows import WINDOW_KEY, compare_counts, window_counts
 from tallyframe.plans import table, table_path
@@ -161,8 +161,8 @@ def orders_batch_stream_reconcile(spark: SparkSession, base: str) -> DataFrame:
 def window_counts_batch_vs_stream(spark: SparkSession, base: str) -> DataFrame:
     """Hourly item counts from the exports against the retry-free stream, where they differ."""
     batch = window_counts(_valid(spark, base), "1 hour")
-    unique = drop_retries(table(spark, base, "order_messages"))
-    stream = window_counts(_in_period(good_orders(decode_orders(unique, keep=()))), "1 hour")
+    unique = retry_free_orders(table(spark, base, "order_messages"))
+    stream = window_counts(_in_period(unique), "1 hour")
     return compare_counts(batch, stream, "batch_count", "stream_count")
 
 
