@@ -114,3 +114,24 @@ def test_partition_offsets(spark):
     df = messages(spark, [b"x", b"y", b"z"])
     row = M.partition_offsets(df).collect()[0]
     assert (row.messages, row.first_offset, row.last_offset) == (3, 1, 3)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from tallyframe.operators.windows import window_counts
+
+    bodies = [b'{"orderId":"O","itemId":"A","timestamp":"2024-03-10T09:30:00+02:00"}',
+              b'{"orderId":"O","itemId":"A","timestamp":"2024-03-10 10:59:59.999999"}']
+    df = messages(spark, bodies)
+
+    def result():
+        decoded = M.decode_orders(df)
+        return (sorted(tuple(r) for r in decoded.collect()),
+                sorted(tuple(r) for r in window_counts(M.good_orders(decoded), "1 hour", "30 minutes").collect()))
+
+    before = result()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert result() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before[0][0][6] == dt.datetime(2024, 3, 10, 7, 30)
