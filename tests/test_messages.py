@@ -134,4 +134,4 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         assert result() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert before[0][0][6] == dt.datetime(2024, 3, 10, 7, 30)
+    assert before[0][0][7] == dt.datetime(2024, 3, 10, 7, 30)
