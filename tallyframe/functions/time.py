@@ -40,3 +40,8 @@ def floor_utc(ntz: Column, unit_micros: int) -> Column:
 
 SECOND_MICROS = 1_000_000
 HOUR_MICROS = 3_600_000_000
+
+
+def ntz_literal(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal of a naive Python datetime, independent of the session zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
