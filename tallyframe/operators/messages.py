@@ -193,3 +193,14 @@ def late_drops(df: DataFrame, delay_minutes: int = 10, window: str = "1 hour", b
         instant_to_utc(F.col("w.end")).alias("endTime"),
         instant_to_utc(F.col("_watermark")).alias("watermark"),
     )
+
+
+def quarantine_summary(df: DataFrame) -> DataFrame:
+    """Rejected messages per reason, topic partition and produce hour, to watch junk rates."""
+    rejected = quarantine(df)
+    return rejected.groupBy(
+        "reason",
+        "topic",
+        "partition",
+        instant_to_utc(F.window("produced", "1 hour").start).alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))

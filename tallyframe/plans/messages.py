@@ -33,6 +33,10 @@ def order_messages_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def quarantine_reason_summary(spark: SparkSession, base: str) -> DataFrame:
+    return M.quarantine_summary(_messages(spark, base))
+
+
 def stream_partition_offsets(spark: SparkSession, base: str) -> DataFrame:
     return M.partition_offsets(_messages(spark, base))
 

@@ -221,3 +221,9 @@ WHERE NOT EXISTS (SELECT 1 FROM stored_window_counts w
 DISTINCT_ORDERS_PER_ITEM_SQL = f"""
 SELECT "itemId", CAST(count(DISTINCT "orderId") AS DOUBLE) AS orders FROM ({GOOD_MESSAGES_SQL}) GROUP BY "itemId"
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT reason, topic, "partition", CAST(timezone('UTC', time_bucket(INTERVAL 1 HOUR, produced)) AS TIMESTAMP) AS hour,
+       count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset
+FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NOT NULL GROUP BY ALL
+"""
