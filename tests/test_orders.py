@@ -142,3 +142,14 @@ def test_backfill_skips_stored_windows(spark, scratch):
     )
     got = [tuple(r) for r in backfill_window_counts_job(spark, orders, table).collect()]
     assert got == [(4, "A", 2, dt.datetime(2024, 1, 1, 11), dt.datetime(2024, 1, 1, 12))]
+
+
+def test_spread_only_splits_under_split_scans(spark, scratch):
+    from tallyframe.plans import spread
+
+    wide = spark.range(0, 1000, 1, 16)
+    assert spread(wide).rdd.getNumPartitions() == 16
+    narrow = spark.range(0, 1000, 1, 1)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
