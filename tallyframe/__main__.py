@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 
+from tallyframe.functions.text import LETTER_DELIMITERS, WORD_DELIMITERS
 from tallyframe.plans.orders import orders_load_job
 from tallyframe.plans.text import text_to_csv_job, word_count_job
 from tallyframe.session import build_session
@@ -24,6 +25,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("input")
         p.add_argument("output")
         p.add_argument("--format", default="text", help="input format: text, or a format with a 'value' column")
+        if name == "word-count":
+            p.add_argument("--letters-only", action="store_true", help="split at anything but letters, digits and apostrophes")
     p = sub.add_parser("orders-load")
     p.add_argument("exports", help="Parquet table of export lines")
     p.add_argument("table", help="orders table folder to append to")
@@ -32,7 +35,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(f"tallyframe-{args.job}")
     if args.job == "word-count":
-        word_count_job(spark, args.input, args.output, args.format)
+        delimiters = LETTER_DELIMITERS if args.letters_only else WORD_DELIMITERS
+        word_count_job(spark, args.input, args.output, args.format, delimiters)
     elif args.job == "text-to-csv":
         text_to_csv_job(spark, args.input, args.output, args.format)
     else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import trim_control
+from tallyframe.functions.text import WORD_DELIMITERS, trim_control
 from tallyframe.operators import words as W
 from tallyframe.operators.ids import dense_ids
 from tallyframe.plans import table
@@ -46,9 +46,15 @@ def write_lines_csv(lines: DataFrame, output_path: str) -> None:
     csv_sink(trimmed, output_path, quote=" ", quote_all=False)
 
 
-def word_count_job(spark: SparkSession, input_path: str, output_path: str, input_format: str = "text") -> None:
-    """Write sorted ``word,count`` lines as headerless CSV parts.  Fails if ``output_path`` exists."""
-    write_word_counts(W.word_count(_lines(spark, input_path, input_format)), output_path)
+def word_count_job(
+    spark: SparkSession, input_path: str, output_path: str, input_format: str = "text", delimiters: str = WORD_DELIMITERS
+) -> None:
+    """Write sorted ``word,count`` lines as headerless CSV parts.  Fails if ``output_path`` exists.
+
+    ``delimiters`` is the Java regex of one delimiter run; ``LETTER_DELIMITERS``
+    keeps only letters, digits and apostrophes inside words, for noisy text.
+    """
+    write_word_counts(W.word_count(_lines(spark, input_path, input_format), delimiters), output_path)
 
 
 def write_word_counts(sorted_counts: DataFrame, output_path: str) -> None:
