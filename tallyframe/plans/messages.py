@@ -23,6 +23,7 @@ def _counted(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_messages_decode(spark: SparkSession, base: str) -> DataFrame:
+    """Every message decoded into typed order columns, with a reject reason."""
     return M.decode_orders(_messages(spark, base))
 
 
@@ -34,40 +35,49 @@ def order_messages_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_reason_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected messages per reason, topic partition and produce hour."""
     return M.quarantine_summary(_messages(spark, base))
 
 
 def stream_partition_offsets(spark: SparkSession, base: str) -> DataFrame:
+    """Per topic partition: messages, first and last offset, last produce time."""
     return M.partition_offsets(_messages(spark, base))
 
 
 def message_lateness_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Good messages counted by how far event time trails produce time."""
     return M.lateness_histogram(_messages(spark, base))
 
 
 def distinct_orders_per_item_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct orders among each item's good messages."""
     good = M.good_orders(M.decode_orders(_messages(spark, base), keep=()), require_time=False)
     return S.distinct_per_group(good, "itemId", "orderId", "orders")
 
 
 def price_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Median and 90th percentile of line price per item."""
     good = M.good_orders(M.decode_orders(_messages(spark, base), keep=()), require_time=False)
     return S.quantiles_per_group(good.where(F.col("price").isNotNull()), "itemId", "price")
 
 
 def orders_per_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Counted messages, units and value per UTC hour of event time."""
     return WN.hourly_totals(_counted(spark, base))
 
 
 def busiest_window_per_item(spark: SparkSession, base: str) -> DataFrame:
+    """Each item's one-hour window with most counted messages."""
     return WN.busiest_window(WN.window_counts(_counted(spark, base), "1 hour"))
 
 
 def hot_item_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Items holding at least 5% of a one-hour window's counted messages."""
     return WN.hot_windows(WN.window_counts(_counted(spark, base), "1 hour"), 0.05)
 
 
 def order_stream_late_drops(spark: SparkSession, base: str) -> DataFrame:
+    """Messages a 10-minute watermark drops, reading hourly produce-time micro-batches."""
     return M.late_drops(_messages(spark, base), delay_minutes=10, window="1 hour", batch="1 hour")
 
 
@@ -79,6 +89,7 @@ def _stored_windows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def window_counts_duplicate_check(spark: SparkSession, base: str) -> DataFrame:
+    """Windows stored more than once in the window-count table."""
     return WN.duplicate_windows(_stored_windows(spark, base))
 
 

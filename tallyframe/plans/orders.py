@@ -77,14 +77,17 @@ def range_scan(spark: SparkSession, path: str, column: str = "id", lower: int =
 
 
 def orders_conform(spark: SparkSession, base: str) -> DataFrame:
+    """Every export row typed, with the columns whose text does not fit."""
     return O.orders_conform(_rows(spark, base))
 
 
 def not_null_check(spark: SparkSession, base: str) -> DataFrame:
+    """Export rows missing an order id or item id."""
     return O.not_null_check(_rows(spark, base))
 
 
 def orders_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct export rows failing a check, with the first check failed."""
     return O.orders_rejects(_rows(spark, base))
 
 
@@ -95,42 +98,52 @@ def surrogate_id(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orders_resent_lines_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """One copy of every export line that a resent file delivered twice."""
     return O.resent_lines_dedup(_rows(spark, base))
 
 
 def orders_id_check(spark: SparkSession, base: str) -> DataFrame:
+    """Ids of the orders table that are null or repeated."""
     return O.primary_key_check(table(spark, base, "stored_orders"), "id")
 
 
 def stored_orders_scan(spark: SparkSession, base: str, lower: int = 1, upper: int = 100_000, partitions: int = 8) -> DataFrame:
+    """The whole orders table, read as disjoint ranges of its id."""
     return range_scan(spark, table_path(base, "stored_orders"), "id", lower, upper, partitions)
 
 
 def item_window_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Valid export rows counted per item and one-hour window."""
     return window_counts(_valid(spark, base), "1 hour")
 
 
 def item_window_counts_sliding(spark: SparkSession, base: str) -> DataFrame:
+    """Valid export rows counted per item and one-hour window sliding by 30 minutes."""
     return window_counts(_valid(spark, base), "1 hour", "30 minutes")
 
 
 def order_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per order: lines, units, value, first and last time of its valid rows."""
     return O.order_totals(_valid(spark, base))
 
 
 def item_daily_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per item and UTC day: lines, units and value of its valid rows."""
     return O.item_daily_totals(_valid(spark, base))
 
 
 def top_items_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """The ten items with most valid rows on each UTC day."""
     return O.top_items_per_day(_valid(spark, base), 10)
 
 
 def returns_by_item(spark: SparkSession, base: str) -> DataFrame:
+    """Per item: returned lines (negative quantity), units and value."""
     return O.returns_by_item(_valid(spark, base))
 
 
 def export_file_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per export file: rows, distinct rows, resent copies, valid and rejected lines."""
     return O.export_file_audit(_rows(spark, base))
 
 

@@ -63,6 +63,7 @@ def write_word_counts(sorted_counts: DataFrame, output_path: str) -> None:
 
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts written by ``write_word_counts``, read back as ``word, count``."""
     return spark.read.options(**_VERBATIM).schema(WORD_COUNT_SCHEMA).csv(path)
 
 
@@ -109,26 +110,32 @@ def word_count_ordered_readback(spark: SparkSession, base: str) -> DataFrame:
 
 
 def line_projection_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every line as ``line_id, value``, text unchanged."""
     return line_projection(_text(spark, base), keep=("line_id",))
 
 
 def lowercase_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every line case-folded, so words differing only in case become equal."""
     return W.lowercase_lines(_text(spark, base))
 
 
 def tokenize_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every line's pieces between delimiter runs, empty edge pieces kept."""
     return W.tokenize_lines(_text(spark, base))
 
 
 def explode_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """One row per piece of every line, with its 0-based position."""
     return W.explode_tokens(W.tokenize_lines(_text(spark, base)))
 
 
 def drop_empty_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """The non-empty pieces of every line, with their positions in the full list."""
     return W.drop_empty_tokens(W.explode_tokens(W.tokenize_lines(_text(spark, base))))
 
 
 def count_by_word(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of every word over all lines, in no particular order."""
     return W.count_by_word(W.words(_text(spark, base)))
 
 
@@ -139,44 +146,55 @@ def sort_by_word(spark: SparkSession, base: str) -> DataFrame:
 
 
 def format_word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Every word count as one ``word,count`` text line."""
     return W.format_word_count(W.count_by_word(W.words(_text(spark, base))))
 
 
 def trim_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every line with control characters and spaces stripped from both ends."""
     return W.trim_lines(_text(spark, base))
 
 
 def distinct_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct non-blank trimmed lines over all files."""
     return W.distinct_lines(_text(spark, base))
 
 
 def word_count_per_file(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of every word within each source file."""
     return W.word_count_per_file(_text(spark, base))
 
 
 def word_document_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """For every word: the files it appears in and its total occurrences."""
     return W.word_document_frequency(_text(spark, base))
 
 
 def top_words(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 most frequent words, ties broken by word."""
     return W.top_words(W.count_by_word(W.words(_text(spark, base))), 100)
 
 
 def token_totals(spark: SparkSession, base: str) -> DataFrame:
+    """One row: lines, blank lines, word occurrences and distinct words."""
     return W.token_totals(_text(spark, base))
 
 
 def line_token_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per line: length in code points and number of words."""
     return W.line_token_stats(_text(spark, base))
 
 
 def file_text_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per file: lines, blank lines, words and the longest line."""
     return W.file_text_stats(_text(spark, base))
 
 
 def vocabulary_size_approx(spark: SparkSession, base: str) -> DataFrame:
+    """A HyperLogLog estimate of the number of distinct words."""
     return W.vocabulary_size_approx(_text(spark, base))
 
 
 def frequent_words_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Words making up at least 0.1% of all word occurrences, with their counts."""
     return W.frequent_words(_text(spark, base), share=0.001)
