@@ -14,13 +14,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution with
-# partition coalescing and skew-join splitting, ANSI casts.
+# partition coalescing and skew-join splitting, ANSI casts, checkpoint cleanup.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Checkpointed rows of a surrogate-id step are deleted once unreferenced,
+    # so long-running streams do not fill the checkpoint folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
