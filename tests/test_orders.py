@@ -153,3 +153,13 @@ def test_spread_only_splits_under_split_scans(spark, scratch):
     spread_out = spread(narrow)
     assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+
+
+def test_range_predicates_reject_zero_ranges():
+    import pytest
+
+    with pytest.raises(ValueError):
+        id_range_predicates("id", 1, 100, 0)
+    assert id_range_predicates("id", 5, 5, 4) == ["1 = 1"]
+    clauses = id_range_predicates("id", 0, 3, 10)
+    assert len(clauses) == 3 and clauses[0].endswith("IS NULL") and clauses[-1] == "id >= 2"
