@@ -13,6 +13,7 @@ from tallyframe.llm.packing import pack
 from tallyframe.llm.personal import personal_data
 from tallyframe.llm.prefixes import token_counts
 from tallyframe.llm.quality import quality
+from tallyframe.llm.similar import similar_documents
 from tallyframe.llm.tokens import tokenizer_path
 
 
@@ -57,3 +58,8 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Per piece of a document: the sequence of 4096 tokens it goes to, and its place there."""
     return pack(_documents(spark, base), tokenizer_path("word_bpe_49k.json"))
+
+
+def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: its number of shingles, and the least document it is linked with, directly or through others."""
+    return similar_documents(_documents(spark, base))
