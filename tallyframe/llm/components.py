@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.session import new_work_dir
@@ -13,6 +13,19 @@ def _least_neighbour(pairs: DataFrame) -> DataFrame:
     return pairs.join(pairs.groupBy("a").agg(F.min("b").alias("low")), "a")
 
 
+def _kept(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """Edges written to the work folder, and their number and a sum over them, which tell whether a round changed any."""
+    path = new_work_dir(edges.sparkSession, "components")
+    edges.distinct().write.parquet(path)
+    edges = edges.sparkSession.read.parquet(path)
+    return edges, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
+def _pairs(*pairs: tuple[str, str]) -> Column:
+    """For each row, a row with each of the pairs of columns as ``a, b``."""
+    return F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs)))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Rows ``node, component`` for every node of the edges ``a, b``; a component is named by its least node.
 
@@ -21,23 +34,11 @@ def components(edges: DataFrame) -> DataFrame:
     hangs off the least one.  The rounds grow with the logarithm of the longest
     path; each is written to the session's work folder.
     """
-    spark = edges.sparkSession
-    edges = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges, state = _kept(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     before = None
-    while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _least_neighbour(both).filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
-        small = _least_neighbour(large)
-        kept = new_work_dir(spark, "components")
-        small.select("a", F.col("low").alias("b")).union(
-            small.filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        ).distinct().write.parquet(kept)
-        edges = spark.read.parquet(kept)
-        # The number of edges and a sum over them tell whether a round changed any.
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
+    while state != before:
         before = state
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    )
+        around = _least_neighbour(edges.select(_pairs(("a", "b"), ("b", "a")))).filter("b > a")
+        large = around.select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+        edges, state = _kept(_least_neighbour(large).select(_pairs(("a", "low"), ("b", "low"))).filter("a <> b"))
+    return edges.select(_pairs(("a", "b"), ("b", "b"))).distinct().toDF("node", "component")
