@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.leaks import leaked_questions
 from tallyframe.llm.packing import pack
 from tallyframe.llm.personal import personal_data
 from tallyframe.llm.prefixes import token_counts
@@ -63,3 +64,8 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Per document: its number of shingles, and the least document it is linked with, directly or through others."""
     return similar_documents(_documents(spark, base))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark question, word for word or with other values: the question, and how much of it."""
+    return leaked_questions(_documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))

@@ -45,6 +45,8 @@ class Words:
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(data.astype(np.uint64) * _powers[: len(data)], out=self._sums[1:])
         self._bounds = np.concatenate([[0], np.flatnonzero(data == 32) + 1])
+        #: The first byte of each word.
+        self.initials = data[self._bounds[:-1]]
 
     def __len__(self) -> int:
         return len(self.words)
