@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.leaks import leaked_questions
 from tallyframe.llm.packing import pack
+from tallyframe.llm.passages import without_repeated_passages
 from tallyframe.llm.personal import personal_data
 from tallyframe.llm.prefixes import token_counts
 from tallyframe.llm.quality import quality
@@ -69,3 +70,9 @@ def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold a benchmark question, word for word or with other values: the question, and how much of it."""
     return leaked_questions(_documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: its words, how many lie in passages that also start elsewhere, and a digest of the others."""
+    kept = without_repeated_passages(_documents(spark, base))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
