@@ -17,6 +17,7 @@ from tallyframe.llm.prefixes import token_counts
 from tallyframe.llm.quality import quality
 from tallyframe.llm.similar import similar_documents
 from tallyframe.llm.tokens import tokenizer_path
+from tallyframe.llm.wrappers import page_texts
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -76,3 +77,9 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Per document: its words, how many lie in passages that also start elsewhere, and a digest of the others."""
     kept = without_repeated_passages(_documents(spark, base))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Per web page: its main text and that text's length in characters."""
+    texts = page_texts(spark.read.parquet(f"{base}/pages.parquet"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
