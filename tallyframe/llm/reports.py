@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.leaks import leaked_questions
+from tallyframe.llm.likelihood import document_scores
 from tallyframe.llm.packing import pack
 from tallyframe.llm.passages import without_repeated_passages
 from tallyframe.llm.personal import personal_data
@@ -83,3 +84,8 @@ def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
     """Per web page: its main text and that text's length in characters."""
     texts = page_texts(spark.read.parquet(f"{base}/pages.parquet"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: how likely its words are between their neighbours, by a network trained on all documents."""
+    return document_scores(_documents(spark, base))

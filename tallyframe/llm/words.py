@@ -47,6 +47,8 @@ class Words:
         self._bounds = np.concatenate([[0], np.flatnonzero(data == 32) + 1])
         #: The first byte of each word.
         self.initials = data[self._bounds[:-1]]
+        #: The last two bytes of each word as one number, a space before a single byte.
+        self.endings = data[self._bounds[1:] - 3] * np.uint16(256) + data[self._bounds[1:] - 2]
 
     def __len__(self) -> int:
         return len(self.words)
