@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.leaks import leaked_questions
+from tallyframe.llm.licenses import license_spans
 from tallyframe.llm.likelihood import document_scores
 from tallyframe.llm.packing import pack
 from tallyframe.llm.passages import without_repeated_passages
@@ -89,3 +90,8 @@ def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     """Per document: how likely its words are between their neighbours, by a network trained on all documents."""
     return document_scores(_documents(spark, base))
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """Licence texts and notices in the documents: which, how much of it, and where."""
+    return license_spans(_documents(spark, base))
