@@ -41,8 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         text_to_csv_job(spark, args.input, args.output, args.format)
     else:
         rows = spark.read.parquet(args.exports)
-        _appended, rejects = orders_load_job(spark, rows, args.table)
-        rejects.write.mode("errorifexists").parquet(args.rejects)
+        orders_load_job(spark, rows, args.table, args.rejects)
 
 
 if __name__ == "__main__":

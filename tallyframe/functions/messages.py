@@ -25,7 +25,10 @@ def json_object(body: Column) -> Column:
     """VARIANT of a binary body that is UTF-8 text of one JSON object, else null."""
     text = body.cast("string")
     starts_object = F.btrim(text, F.lit(_JSON_SPACE)).startswith("{")
-    return F.when(F.is_valid_utf8(text) & starts_object, F.try_parse_json(text))
+    # A parser may stop after the first value, so the body is read as the first of two.
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == "end") & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(F.is_valid_utf8(text) & starts_object & whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def field_type(doc: Column, name: str) -> Column:

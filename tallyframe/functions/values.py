@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional surrounding spaces, optional sign, ASCII digits.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 # Date-time text: YYYY-MM-DD, a space or T, HH:MM:SS and an optional
 # fraction of one to six digits.  The calendar check is done by
@@ -19,7 +19,7 @@ INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,6})?"
 
 # Zone suffix accepted on message timestamps: Z or +HH:MM / -HH:MM.
-ZONE_SUFFIX = r"(Z|[+-](0[0-9]|1[0-9]|2[0-3]):[0-5][0-9])?$"
+ZONE_SUFFIX = r"(Z|[+-](0[0-9]|1[0-9]|2[0-3]):[0-5][0-9])?\z"
 
 
 def integer_text(col: Column) -> Column:
@@ -35,13 +35,13 @@ def _wall_clock(text: Column) -> Column:
         F.substring(text, 9, 2).cast("int"),
         F.substring(text, 12, 2).cast("int"),
         F.substring(text, 15, 2).cast("int"),
-        F.substring(text, 18, 9).cast("decimal(8,6)"),
+        F.substring(text, 18, 9).try_cast("decimal(8,6)"),
     )
 
 
 def datetime_text(col: Column) -> Column:
     """UTC ``TIMESTAMP_NTZ`` of zone-less date-time text, else null."""
-    return F.when(col.rlike(DATETIME_TEXT + "$"), _wall_clock(col))
+    return F.when(col.rlike(DATETIME_TEXT + r"\z"), _wall_clock(col))
 
 
 def zoned_datetime_text(col: Column) -> Column:

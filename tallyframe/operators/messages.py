@@ -151,50 +151,6 @@ def encode_orders(orders: DataFrame) -> DataFrame:
     return orders.select(F.col("orderId").alias("key"), body.alias("value"))
 
 
-def late_drops(df: DataFrame, delay_minutes: int = 10, window: str = "1 hour", batch: str = "1 hour") -> DataFrame:
-    """Messages a windowed stream with a watermark would drop as too late.
-
-    The stream is taken to read messages in produce-time order, one
-    micro-batch per ``batch`` of produce time.  As in Structured Streaming,
-    the watermark of a micro-batch is the greatest event time of all earlier
-    micro-batches minus the delay, and a row is dropped when its window has
-    already ended at that watermark.  Only one row per micro-batch (its
-    greatest event time) is ordered over the whole stream, and that small
-    table is joined back by micro-batch.
-    """
-    produced = df.withColumnRenamed("timestamp", "produced")
-    good = good_orders(decode_orders(produced, keep=("topic", "partition", "offset", "produced")))
-    rows = good.select(
-        "topic",
-        "partition",
-        "offset",
-        "itemId",
-        "timestamp",
-        "produced",
-        F.window("produced", batch).start.alias("batch_start"),
-        F.window(utc_to_instant(F.col("timestamp")), window).alias("w"),
-        utc_to_instant(F.col("timestamp")).alias("_event"),
-    )
-    per_batch = rows.groupBy("batch_start").agg(F.max("_event").alias("_latest"))
-    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "batch_start",
-        (F.max("_latest").over(earlier) - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")).alias("_watermark"),
-    )
-    late = rows.join(F.broadcast(marks), "batch_start").where(F.col("w.end") <= F.col("_watermark"))
-    return late.select(
-        "topic",
-        "partition",
-        "offset",
-        "itemId",
-        "timestamp",
-        "produced",
-        instant_to_utc(F.col("w.start")).alias("startTime"),
-        instant_to_utc(F.col("w.end")).alias("endTime"),
-        instant_to_utc(F.col("_watermark")).alias("watermark"),
-    )
-
-
 def quarantine_summary(df: DataFrame) -> DataFrame:
     """Rejected messages per reason, topic partition and produce hour, to watch junk rates."""
     rejected = quarantine(df)

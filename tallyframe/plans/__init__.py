@@ -11,26 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-# Tables whose rows carry per-row parsing work (text lines, export rows,
-# message bodies), worth spreading when a scan yields too few splits.
-_ROW_HEAVY = {"text_lines", "order_rows", "order_messages"}
-
-
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The table ``name`` of the folder ``base``."""
-    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in _ROW_HEAVY else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over all cores when the scan yields fewer splits than cores.
-
-    A Parquet file with a single large row group is read by one task; for
-    CPU-heavy per-row work one shuffle of the input then pays for itself.
-    Large inputs have many splits and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return spark.read.parquet(table_path(base, name))
 
 
 def table_path(base: str, name: str) -> str:

@@ -76,11 +76,6 @@ def hot_item_windows(spark: SparkSession, base: str) -> DataFrame:
     return WN.hot_windows(WN.window_counts(_counted(spark, base), "1 hour"), 0.05)
 
 
-def order_stream_late_drops(spark: SparkSession, base: str) -> DataFrame:
-    """Messages a 10-minute watermark drops, reading hourly produce-time micro-batches."""
-    return M.late_drops(_messages(spark, base), delay_minutes=10, window="1 hour", batch="1 hour")
-
-
 # ---------------------------------------------------------------- window-count table
 
 

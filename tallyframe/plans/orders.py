@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tallyframe.functions.time import SECOND_MICROS, floor_utc
 from tallyframe.operators import orders as O
 from tallyframe.operators.ids import dense_ids
-from tallyframe.operators.messages import decode_orders, encode_orders, good_orders, retry_free_orders
+from tallyframe.operators.messages import decode_orders, encode_orders, good_orders, body_digest
 from tallyframe.operators.reconcile import multiset_diff
 from tallyframe.operators.windows import WINDOW_KEY, compare_counts, window_counts
 from tallyframe.plans import table, table_path
 from tallyframe.session import new_work_dir
 from tallyframe.sources.jdbc import id_range_predicates, jdbc_append
 from tallyframe.sources.messages import publish_messages
-from tallyframe.sources.tables import ORDERS_SCHEMA, WINDOW_COUNTS_SCHEMA, append_table, max_id, read_table, read_table_or_empty
+from tallyframe.sources.tables import ORDERS_SCHEMA, WINDOW_COUNTS_SCHEMA, append_table, max_id, read_table, read_table_or_empty, write_new_table
 
 # Event-time span covered by the daily exports: [start, end).
 EXPORT_PERIOD = ("2024-05-01 00:00:00", "2024-05-12 00:00:00")
@@ -37,18 +37,19 @@ def _in_period(df: DataFrame, period: tuple[str, str] = EXPORT_PERIOD) -> DataFr
 # ---------------------------------------------------------------- jobs
 
 
-def orders_load_job(spark: SparkSession, export_rows: DataFrame, orders_table: str) -> tuple[DataFrame, DataFrame]:
-    """Validate export rows and append the valid ones to the orders table folder.
+def orders_load_job(spark: SparkSession, export_rows: DataFrame, orders_table: str, rejects_table: str) -> tuple[DataFrame, DataFrame]:
+    """Validate export rows: append the valid ones to the orders table, write the others to a new side table.
 
     Resent copies count once.  New ids continue above the table's current
     maximum, in time order.  Returns (appended rows, rejected rows with reason).
     """
+    write_new_table(O.orders_rejects(export_rows), rejects_table)
     existing = read_table_or_empty(spark, orders_table, ORDERS_SCHEMA)
     after = max_id(existing)
     numbered = O.surrogate_ids(O.valid_orders(export_rows), after)
     append_table(numbered, orders_table)
     appended = read_table_or_empty(spark, orders_table, ORDERS_SCHEMA).where(F.col("id") > after)
-    return appended, O.orders_rejects(export_rows)
+    return appended, spark.read.parquet(rejects_table)
 
 
 def orders_load_jdbc(export_rows: DataFrame, url: str, table: str, properties: dict[str, str]) -> DataFrame:
@@ -107,8 +108,13 @@ def orders_id_check(spark: SparkSession, base: str) -> DataFrame:
     return O.primary_key_check(table(spark, base, "stored_orders"), "id")
 
 
-def stored_orders_scan(spark: SparkSession, base: str, lower: int = 1, upper: int = 100_000, partitions: int = 8) -> DataFrame:
-    """The whole orders table, read as disjoint ranges of its id."""
+def stored_orders_scan(
+    spark: SparkSession, base: str, lower: int | None = None, upper: int | None = None, partitions: int = 8
+) -> DataFrame:
+    """The whole orders table, read as disjoint ranges of its id, by default between its least and greatest one."""
+    if lower is None or upper is None:
+        least, greatest = table(spark, base, "stored_orders").agg(F.min("id"), F.max("id")).first()
+        lower, upper = (least or 0) if lower is None else lower, (greatest or 0) if upper is None else upper
     return range_scan(spark, table_path(base, "stored_orders"), "id", lower, upper, partitions)
 
 
@@ -174,8 +180,10 @@ def orders_batch_stream_reconcile(spark: SparkSession, base: str) -> DataFrame:
 def window_counts_batch_vs_stream(spark: SparkSession, base: str) -> DataFrame:
     """Hourly item counts from the exports against the retry-free stream, where they differ."""
     batch = window_counts(_valid(spark, base), "1 hour")
-    unique = retry_free_orders(table(spark, base, "order_messages"))
-    stream = window_counts(_in_period(unique), "1 hour")
+    # Copies of a message share its body and so its time: they can be dropped after the period is cut out.
+    messages = decode_orders(table(spark, base, "order_messages"), keep=("key", "value"))
+    unique = body_digest(_in_period(messages.where(F.col("reason").isNull())))
+    stream = window_counts(unique.select("key", "body_digest", "itemId", "timestamp").distinct(), "1 hour")
     return compare_counts(batch, stream, "batch_count", "stream_count")
 
 

@@ -15,7 +15,7 @@ from tallyframe.sources.files import csv_parts_scan, csv_sink, line_projection,
 WORD_COUNT_SCHEMA = "word STRING, count BIGINT"
 
 # Word-count CSV keeps words byte for byte: no whitespace trimming on write or read.
-_VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "comment": "\0"}
 
 
 def _lines(spark: SparkSession, input_path: str, input_format: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 Jobs that write intermediate tables, outputs or stream checkpoints put them
 below the folder named by ``spark.checkpoint.dir``, which on a cluster is a
-shared file system.  Only when the session names none (local runs and tests)
-is a fresh local folder created and registered.
+shared file system.  When the session names none, a fresh folder on Hadoop's
+default file system is used, unless that is local and the executors are not.
 """
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,7 +48,11 @@ def work_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir() or current
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
+    jvm = sc._jvm
+    fs = jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+    if fs.getUri().getScheme() == "file" and not re.match(r"local($|\[)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share: the default file system is local")
+    sc.setCheckpointDir(str(fs.makeQualified(jvm.org.apache.hadoop.fs.Path(f"/tmp/tallyframe-{uuid.uuid4().hex}")).toString()))
     return sc.getCheckpointDir()
 
 

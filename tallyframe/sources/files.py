@@ -21,9 +21,11 @@ def csv_sink(df: DataFrame, path: str, quote: str = '"', quote_all: bool = False
 
     A space as ``quote`` does not turn quoting off: a field holding a comma or
     space is wrapped in spaces and its inner spaces are escaped with a
-    backslash, and an empty field is written as ``""``.
+    backslash, and an empty field is written as ``""``.  Nothing else is
+    quoted or escaped: a leading ``#`` and backslashes stay as they are.
     """
-    df.write.csv(path, mode=mode, quote=quote, quoteAll=quote_all, header=False)
+    plain = df.write.options(comment="\0", charToEscapeQuoteEscaping="\0")
+    plain.csv(path, mode=mode, quote=quote, quoteAll=quote_all, header=False)
 
 
 def csv_sink_ordered(df: DataFrame, path: str, by: list[str | Column], mode: str = "errorifexists") -> None:

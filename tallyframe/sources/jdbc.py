@@ -15,9 +15,9 @@ def id_range_predicates(column: str, lower: int, upper: int, partitions: int) ->
     """WHERE clauses splitting ``column`` into ``partitions`` disjoint, covering ranges."""
     if partitions < 1:
         raise ValueError("partitions must be at least 1")
-    if partitions == 1 or upper <= lower:
-        return ["1 = 1"]
     partitions = min(partitions, upper - lower)
+    if partitions <= 1:
+        return ["1 = 1"]
     stride = (upper - lower) // partitions
     cuts = [lower + stride * i for i in range(1, partitions)]
     clauses = [f"{column} < {cuts[0]} OR {column} IS NULL"]

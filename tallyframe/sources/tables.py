@@ -25,6 +25,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def rename_folder(spark: SparkSession, old: str, new: str) -> None:
+    """Give a folder another name on its file system; fails if the name is taken."""
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(old), jvm.org.apache.hadoop.fs.Path(new)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"can't rename {old} to {new}")
+
+
 def path_is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a file rather than a folder."""
     jvm = spark.sparkContext._jvm

@@ -115,9 +115,9 @@ def test_orders_load_appends_above_the_stored_ids(spark, scratch):
     table = os.path.join(scratch, "orders")
     stored = spark.createDataFrame([(7, "s", "X", 1, 1, dt.datetime(2024, 1, 1))], ORDERS_SCHEMA)
     write_new_table(stored, table)
-    appended, rejects = orders_load_job(spark, export(spark), table)
+    appended, rejects = orders_load_job(spark, export(spark), table, os.path.join(scratch, "rejects"))
     assert sorted(r.id for r in appended.collect()) == [8, 9, 10, 11]
-    assert rejects.count() == 8
+    assert rejects.count() == spark.read.parquet(os.path.join(scratch, "rejects")).count() == 8
     assert read_table(spark, table, ORDERS_SCHEMA).count() == 5
 
 
@@ -144,17 +144,6 @@ def test_backfill_skips_stored_windows(spark, scratch):
     assert got == [(4, "A", 2, dt.datetime(2024, 1, 1, 11), dt.datetime(2024, 1, 1, 12))]
 
 
-def test_spread_only_splits_under_split_scans(spark, scratch):
-    from tallyframe.plans import spread
-
-    wide = spark.range(0, 1000, 1, 16)
-    assert spread(wide).rdd.getNumPartitions() == 16
-    narrow = spark.range(0, 1000, 1, 1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
-
-
 def test_range_predicates_reject_zero_ranges():
     import pytest
 
@@ -163,3 +152,23 @@ def test_range_predicates_reject_zero_ranges():
     assert id_range_predicates("id", 5, 5, 4) == ["1 = 1"]
     clauses = id_range_predicates("id", 0, 3, 10)
     assert len(clauses) == 3 and clauses[0].endswith("IS NULL") and clauses[-1] == "id >= 2"
+    assert id_range_predicates("id", 5, 6, 4) == ["1 = 1"]
+
+
+def test_line_breaks_after_a_value_do_not_fit(spark):
+    from tallyframe.functions.values import datetime_text, integer_text, zoned_datetime_text
+
+    rows = spark.createDataFrame([(n, t) for n, t in [("2", "2024-05-01 10:00:00"), ("2\r", "2024-05-01 10:00:00\r"), ("2\n", "2024-05-01 10:00:00\n")]], "n string, t string")
+    got = rows.select(integer_text(F.col("n")), datetime_text(F.col("t")), zoned_datetime_text(F.col("t")), zoned_datetime_text(F.concat("t", F.lit("Z")))).collect()
+    assert None not in got[0] and all(tuple(r) == (None,) * 4 for r in got[1:])
+
+
+def test_windows_with_any_bounds_are_audited(spark):
+    from tallyframe.operators.windows import audit_windows
+
+    at = lambda h, m: dt.datetime(2024, 5, 1, h, m)
+    orders = spark.createDataFrame([("A", at(10, 20)), ("A", at(11, 5)), ("A", at(11, 15))], "itemId string, timestamp timestamp_ntz")
+    stored = [("A", at(10, 15), at(10, 25), 1), ("A", at(10, 15), at(11, 15), 3), ("A", at(12, 0), at(12, 10), 1), ("B", None, None, 0)]
+    stored = spark.createDataFrame(stored, "itemId string, startTime timestamp_ntz, endTime timestamp_ntz, count int")
+    got = sorted((r.startTime.hour, r.stored_count, r.recomputed_count) for r in audit_windows(stored, orders).collect())
+    assert got == [(10, 3, 2), (12, 1, 0)]
