@@ -285,7 +285,10 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     Pages without a URL share a host of their own.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), _host(F.col(url_col)).alias("host"))
+    # Written first, the templates have a known size: small ones are broadcast, and the pages stay where they are.
+    path = new_work_dir(pages.sparkSession, "page-templates")
+    templates(rows.select("host", "html")).write.parquet(path)
     extract = F.arrow_udf(_extract, "string")
-    return rows.join(templates(rows.select("host", "html")), "host", "left").select(
+    return rows.join(pages.sparkSession.read.parquet(path), "host", "left").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), extract("html", "wrapper", "template").alias("text")
     )
