@@ -53,8 +53,33 @@ class PrefixTable:
         piece = int(np.searchsorted(self.counts, budget, side="right")) - 1
         if piece >= len(self.pieces):
             return int(self.ends[-1])
-        fits = (n for n in range(len(self.pieces[piece]) - 1, 0, -1) if self._within(piece, n) <= budget)
-        return int(self.ends[piece]) + next(fits, 0)
+        return int(self.ends[piece]) + self._longest_within(piece, budget)
+
+    def _longest_within(self, piece: int, budget: int) -> int:
+        """Characters of a piece that still fit, where the whole piece does not.
+
+        A prefix has one token more than one that is at most a token's length
+        shorter.  So when all prefixes over such a length exceed the budget, all
+        longer ones do, and the search need not go on to the end of a long piece.
+        """
+        text = self.pieces[piece]
+        over = 1
+        while over < len(text) and self._within(piece, over) <= budget:
+            over *= 2
+        fits, over = over // 2, min(over, len(text))
+        while over - fits > 1:
+            middle = (fits + over) // 2
+            if self._within(piece, middle) <= budget:
+                fits = middle
+            else:
+                over = middle
+        beyond, at = 0, over
+        while at < len(text) and beyond <= self._lengths.longest_token:
+            beyond += len(text[at - 1].encode())
+            if self._within(piece, at) <= budget:
+                fits, beyond = at, 0
+            at += 1
+        return fits
 
 
 def prefix_table(text: Column | str, path: str) -> Column:

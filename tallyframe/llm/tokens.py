@@ -21,6 +21,8 @@ _TWO_LINES = re.compile(r"(\S+)\n(\S[\s\S]*)")
 _UNCUT_SPACE = re.compile(r" (?:\s|$)")
 #: Distinct pieces remembered by a task; beyond that it starts afresh.
 REMEMBERED = 500_000
+#: Characters of the longest piece remembered; longer ones hardly ever come again.
+REMEMBERED_CHARS = 100
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -98,7 +100,8 @@ class _Known(dict):
             found = self[lines[1]] + pieces.bare["\n"] + pieces.bare[lines[2]]
         else:
             found = pieces.whole(self._lead + piece)
-        self[piece] = found
+        if len(piece) <= REMEMBERED_CHARS:
+            self[piece] = found
         return found
 
 
@@ -114,6 +117,8 @@ class Pieces:
         normal = tokenizer.normalizer.normalize_str(" A") if tokenizer.normalizer else " A"
         self._lower = normal.endswith("a")
         self._spaces = len(tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]) > 1
+        #: Bytes of the longest token, or more.
+        self.longest_token = max(map(len, tokenizer.get_vocab()))
         self.spaced, self.bare = _Known(self, " "), _Known(self, "")
 
     def whole(self, piece: str) -> object:

@@ -35,6 +35,19 @@ def test_prefix_counts_equal_encoding_each_prefix(name):
             assert table.longest(budget) == max(n for n, count in enumerate(want) if count <= budget)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_longest_prefix_of_text_without_spaces(name):
+    path = tokenizer_path(name)
+    library = Tokenizer.from_file(path)
+    rng = np.random.default_rng(3)
+    for letters in ("的一是不了人我在有他。，", "ab", "=-", "aeinrst0123", "é🙂x"):
+        text = "".join(rng.choice(list(letters), 400))
+        counts = [len(library.encode(text[:n], add_special_tokens=False).ids) for n in range(len(text) + 1)]
+        for budget in (1, 7, 60, 150):
+            assert PrefixTable(text, path).longest(budget) == max(n for n, count in enumerate(counts) if count <= budget)
+    assert 1000 < PrefixTable("a" * 1_000_000, path).longest(1000) < 100_000
+
+
 def test_token_counts_of_a_table(texts):
     path = tokenizer_path(TOKENIZERS[0])
     library = Tokenizer.from_file(path)
