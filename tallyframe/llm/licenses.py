@@ -98,13 +98,16 @@ def scan(text: str, index: Index) -> list[tuple[str, float, int, int]]:
         if held >= LEAST_COVERAGE * size:
             found.append((held, held / size, known, first, last))
             done[known] = last
-    bounds = [m.span() for m in re.finditer(rb"\S+", plain)] if found else []
-    spans, taken = [], []
+    if not found:
+        return []
+    bounds = [m.span() for m in re.finditer(rb"\S+", plain)]
+    # Characters before each byte; all bytes of a character but the first are 10xxxxxx.
+    chars = np.concatenate([[0], np.cumsum(np.frombuffer(data, dtype=np.uint8) & 0xC0 != 0x80)])
+    spans, taken = [], np.zeros(len(words), dtype=bool)
     for held, coverage, known, first, last in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
-        if all(last < a or first > b for a, b in taken):
-            taken.append((first, last))
-            start, end = bounds[first][0], bounds[last][1]
-            spans.append((index.names[known], coverage, len(data[:start].decode()), len(data[:end].decode())))
+        if not taken[first : last + 1].any():
+            taken[first : last + 1] = True
+            spans.append((index.names[known], coverage, int(chars[bounds[first][0]]), int(chars[bounds[last][1]])))
     return sorted(spans, key=lambda s: s[2:])
 
 

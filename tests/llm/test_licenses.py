@@ -19,3 +19,9 @@ def test_changed_words_lower_the_coverage(texts):
     assert [(r.doc_id, r.license) for r in got] == [(4, "MIT"), (5, "CC-BY-NC-4.0"), (5, "MIT")]
     assert 0.9 < got[0].coverage < 1 and (got[0].start, got[0].end) == (0, len(changed))
     assert license_spans(texts("a").limit(0)).count() == 0
+
+
+def test_every_one_of_many_notices_is_found():
+    notice = "Licensed under the MIT License"
+    text = f"Größe: {notice}. " * 3000
+    assert [text[start:end] for _, _, start, end in scan(text, Index(LICENSES))] == [notice] * 3000
