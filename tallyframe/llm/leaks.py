@@ -10,17 +10,17 @@ own for each value of the question.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.words import Words, strings, winnow
+from tallyframe.llm.words import SPACE, Words, strings
 
-#: Words in a template window.  Of every CHOOSE consecutive windows one is looked
-#: up, so any 15 words that a document shares with a question are found.
-WINDOW, CHOOSE = 6, 10
+#: Words in a template window; a question with fewer words is one window.
+WINDOW = 6
 #: Share of a question's words that a document must hold in place.
 HELD = 0.6
 
@@ -30,37 +30,48 @@ UNITS = [
 ]
 _NUMBER = re.compile(r"[0-9]+(?:[.,][0-9]+)*")
 _UNIT = re.compile(rf"(<number>\s)(?:{'|'.join(map(re.escape, UNITS))})\b")
-_NAME = re.compile(r"(?<=[a-zß-öø-ÿ,;] )[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+")
+# Words that often begin a sentence and are no names.
+OPENERS = [
+    "A", "After", "All", "Also", "An", "And", "Another", "Are", "As", "At", "Because", "Before", "Both", "But", "By", "Can", "Did", "Do", "Does",
+    "During", "Each", "Every", "Find", "First", "For", "From", "Given", "Has", "Have", "He", "Her", "Here", "His", "How", "However", "If", "In",
+    "Is", "It", "Its", "Let", "Many", "My", "No", "Not", "Now", "Of", "On", "One", "Or", "Our", "She", "Since", "So", "Some", "Suppose", "That",
+    "The", "Their", "Then", "There", "These", "They", "This", "Those", "To", "Two", "Was", "We", "Were", "What", "When", "Where", "Which", "While",
+    "Who", "Whose", "Why", "Will", "With", "You", "Your",
+]
+_NAME = re.compile(rf"(?<![\w<])(?!(?:{'|'.join(OPENERS)})\b)[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+")
 
 
 def template(text: str) -> str:
-    """The text in lower case with placeholders for numbers, units after them, and capitalised words within a sentence.
+    """The text in lower case with placeholders for numbers, units after them, and capitalised words that may be names.
 
-    It has as many words as the text.
+    It has as many words as the text.  A word's placeholder does not depend on
+    where in a sentence it stands.
     """
     text = _NUMBER.sub("<number>", _NAME.sub("<name>", text))
     return (_UNIT.sub(r"\1<unit>", text) if "<number>" in text else text).lower()
 
 
-def _windows(words: Words) -> np.ndarray:
-    """Hashes of all template windows; those with more slots than words get the greatest value, as they say little."""
-    hashes = words.hashes(WINDOW)
+def _windows(text: str, sizes: Iterable[int]) -> np.ndarray:
+    """Hashes of all windows of some sizes: of the template, or of the text itself where more than half would be slots."""
+    words, plain = Words(template(text)), Words(text)
     slots = np.cumsum(np.concatenate([[0], words.initials == ord("<")]))
-    hashes[slots[WINDOW:][: len(hashes)] - slots[: len(hashes)] > WINDOW // 2] = np.iinfo(np.uint64).max
-    return hashes
+    found = [np.zeros(0, dtype=np.uint64)]
+    for size in sizes:
+        hashes = words.hashes(size)
+        found.append(np.where(slots[size:][: len(hashes)] - slots[: len(hashes)] > size // 2, plain.hashes(size), hashes))
+    return np.concatenate(found)
 
 
-def _looked_up(texts: pa.Array) -> pa.Array:
+def _lists(rows: Iterable[np.ndarray]) -> pa.Array:
     found, offsets = [np.zeros(0, dtype=np.uint64)], [0]
-    for text in strings(texts):
-        hashes = _windows(Words(template(text)))
-        found.append(np.unique(hashes[winnow(hashes, min(CHOOSE, max(1, len(hashes))))]))
+    for hashes in rows:
+        found.append(np.unique(hashes))
         offsets.append(offsets[-1] + len(found[-1]))
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
 
 
-def _all_windows(texts: pa.Array) -> pa.Array:
-    return pa.array([np.unique(_windows(Words(template(t)))).view(np.int64) for t in strings(texts)], pa.list_(pa.int64()))
+def _question_windows(texts: pa.Array) -> pa.Array:
+    return _lists(_windows(text, [min(WINDOW, len(text.encode().split()))] if text.strip(SPACE) else []) for text in strings(texts))
 
 
 def compare(document: str, question: str) -> tuple[float, bool, int]:
@@ -70,7 +81,7 @@ def compare(document: str, question: str) -> tuple[float, bool, int]:
     if not len(q) or not len(d):
         return 0.0, False, 0
     size = min(WINDOW, len(q))
-    ours, theirs = d.hashes(size), q.hashes(size)
+    ours, theirs = _windows(document, [size]), _windows(question, [size])
     order = np.argsort(theirs)
     at = np.searchsorted(theirs[order], ours).clip(max=len(theirs) - 1)
     hits = np.flatnonzero(theirs[order][at] == ours)
@@ -102,15 +113,22 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
 
     ``benchmark`` has columns ``item_id, text``.  Rows that repeat an id or a text
     are compared like any other.  Texts that are null, empty or share fewer than
-    ``WINDOW`` words with a question leak nothing.  Spark broadcasts the questions'
-    windows if they are small and shuffles both sides if not.
+    ``WINDOW`` words in a row with a question leak nothing, unless the question is
+    shorter and they hold all of it.  Spark broadcasts the questions' windows if
+    they are small and shuffles both sides if not.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
     questions = benchmark.select("item_id", F.col("text").alias("question"), F.xxhash64("text").alias("question_key"))
-    windows = questions.select("question_key", _hashes(_all_windows, F.col("question")).alias("window")).distinct()
-    # Windows of mostly slots all have the same value, which is no match.
-    windows = windows.filter("window <> -1")
-    pairs = texts.select("key", _hashes(_looked_up, F.col("text")).alias("window")).join(windows, "window")
+    windows = questions.select("question_key", _hashes(_question_windows, F.col("question")).alias("window")).distinct()
+    # Documents are cut into windows of only those sizes that questions have, of which there are at most WINDOW.
+    n_words = F.regexp_count("question", F.lit(r"[^\x20\x09-\x0D]+"))
+    sizes = sorted(r.size for r in questions.select(F.least(n_words, F.lit(WINDOW)).alias("size")).distinct().collect() if r.size)
+
+    def document_windows(texts: pa.Array) -> pa.Array:
+        return _lists(_windows(text, sizes) for text in strings(texts))
+
+    document_windows.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    pairs = texts.select("key", _hashes(document_windows, F.col("text")).alias("window")).join(windows, "window")
     pairs = pairs.groupBy("key").agg(F.collect_set("question_key").alias("question_keys"))
     return (
         texts.join(pairs, "key")

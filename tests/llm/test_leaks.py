@@ -20,3 +20,21 @@ def test_copies_and_questions_with_other_values_are_found(spark, texts):
     found = {(r.doc_id, r.item_id): (r.changed_slots > 0, r.held) for r in leaked_questions(docs, benchmark).collect()}
     assert {k: v[0] for k, v in found.items()} == {(3, 1): False, (4, 1): True, (7, 1): False}
     assert leaked_questions(docs.limit(0), benchmark).count() == leaked_questions(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_questions_are_found_wherever_they_stand(spark, texts):
+    # Made up for the test.
+    questions = ["What is 3 + 5?", "Who painted the old mill?", "Name the longest river in all of Europe."]
+    questions += [f"Which of the {n} towns lies nearest to the {w} lake?" for n, w in enumerate(["blue", "long", "deep", "cold", "salt"])]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = texts(*(f"{PROSE * 3}{i} {q} {PROSE}" for i, q in enumerate(questions)))
+    found = {(r.doc_id, r.item_id) for r in leaked_questions(docs, benchmark).collect()}
+    assert {(i, i) for i in range(len(questions))} <= found and not {d for d, q in found if q < 3} - {0, 1, 2}
+
+
+def test_names_that_begin_a_sentence_may_differ(spark, texts):
+    # Made up for the test.
+    question = "Tom buys six red pens. Tom gives two away. Tom keeps the rest."
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    (row,) = leaked_questions(texts(PROSE + question.replace("Tom", "Mary") + " " + PROSE), benchmark).collect()
+    assert row.held == 1 and row.changed_slots == 1
