@@ -3,8 +3,8 @@
 Texts are turned into templates in which typed placeholders stand for numbers,
 names and units.  A hash join finds documents and questions that share template
 windows.  Each such pair is then aligned: the document leaks the question if it
-holds most of its template and fills the slots consistently, one value of its
-own for each value of the question.
+holds most of its template and fills the slots consistently, always the same
+value for the same value of the question.  Two values may get the same new one.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def compare(document: str, question: str) -> tuple[float, bool, int]:
     held = [i for i, word in enumerate(q.words) if 0 <= i + shift < len(d) and d.words[i + shift] == word]
     real_d, real_q = document.encode().split(), question.encode().split()
     slots = {(real_q[i], real_d[i + shift]) for i in held if q.words[i][:1] == b"<"}
-    consistent = len({a for a, _ in slots}) == len(slots) == len({b for _, b in slots})
+    consistent = len({a for a, _ in slots}) == len(slots)
     return len(held) / len(q), consistent, sum(a != b for a, b in slots)
 
 

@@ -1,6 +1,6 @@
 """Leaked benchmark questions on made-up questions with known copies."""
 
-from tallyframe.llm.leaks import leaked_questions, template
+from tallyframe.llm.leaks import compare, leaked_questions, template
 
 # Questions and documents are made up for the test.
 QUESTION = "A train leaves Rome at 9 and travels 120 km to reach Milan after 3 hours. How fast does the train to Milan travel on average?"
@@ -38,3 +38,9 @@ def test_names_that_begin_a_sentence_may_differ(spark, texts):
     benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
     (row,) = leaked_questions(texts(PROSE + question.replace("Tom", "Mary") + " " + PROSE), benchmark).collect()
     assert row.held == 1 and row.changed_slots == 1
+
+
+def test_two_values_may_become_the_same():
+    # Made up for the test.
+    question = "She packs 3 pens and 5 pads into the box. How many things are in it?"
+    assert compare(PROSE + question.replace("3", "4").replace("5", "4"), question) == (1, True, 2)
