@@ -44,3 +44,12 @@ def test_two_values_may_become_the_same():
     # Made up for the test.
     question = "She packs 3 pens and 5 pads into the box. How many things are in it?"
     assert compare(PROSE + question.replace("3", "4").replace("5", "4"), question) == (1, True, 2)
+
+
+def test_added_and_missing_words_cost_only_themselves():
+    # Made up for the test.
+    for old, new in [("travels 120", "then travels about 120"), ("to reach Milan", "to Milan"), ("Rome", "San Remo")]:
+        held, consistent, _ = compare(PROSE + QUESTION.replace(old, new) + " " + PROSE, QUESTION)
+        assert held >= 0.95 and consistent
+    question = "Tom has 3 pens and gives one to a friend. How many pens does Tom have now?"
+    assert compare("So said Mary. Ann Lee" + question[3:].replace("Tom", "Ann"), question) == (1, True, 1)
