@@ -1,14 +1,15 @@
 """Licence texts and notices within documents, with how much of each is there and where.
 
 Winnowed fingerprints of the known texts form an inverted index.  A document's
-phrases are looked up in it, and around each find the text is aligned with the
-document word by word within a band, so that changed, missing and added words
-lower the coverage but don't hide a licence.
+phrases are looked up in it, and around the finds the text's words are matched in
+order with the document's, so that changed, missing and added words lower the
+coverage but don't hide a licence.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,13 +45,25 @@ LICENSES = [
 _PLAIN = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256)).lower()
 
 
+class Known:
+    """A known text's number of words, and the places of each word as bits, from the start and from the end."""
+
+    def __init__(self, words: list[bytes]):
+        self.size = len(words)
+        self.bits: dict[bytes, int] = {}
+        self.reverse: dict[bytes, int] = {}
+        for i, word in enumerate(words):
+            self.bits[word] = self.bits.get(word, 0) | 1 << i
+            self.reverse[word] = self.reverse.get(word, 0) | 1 << self.size - 1 - i
+
+
 class Index:
-    """The known texts' words, and for each fingerprint where it occurs in them."""
+    """The known texts, and for each fingerprint where it occurs in them."""
 
     def __init__(self, licenses: list[tuple[str, str]]):
         self.names = [name for name, _ in licenses]
         texts = [Words(text.encode().translate(_PLAIN)) for _, text in licenses]
-        self.words = [text.words for text in texts]
+        self.known = [Known(text.words) for text in texts]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for known, text in enumerate(texts):
             hashes = text.hashes(PHRASE)
@@ -59,22 +72,43 @@ class Index:
         self.fingerprints = np.array(sorted(self.places), dtype=np.uint64)
 
 
-def _aligned(known: list[bytes], words: list[bytes], shift: int, band: int) -> tuple[int, int, int]:
-    """Most words of ``known`` found in order in ``words``, no further than ``band`` off ``shift``; and the first and last place."""
-    # best[j]: matches so far that end before word j of the band, their first and last place.
-    best: dict[int, tuple[int, int, int]] = {}
-    for i, word in enumerate(known):
-        row: dict[int, tuple[int, int, int]] = {}
-        left = (0, 0, 0)
-        for j in range(max(0, i + shift - band), min(len(words), i + shift + band + 1)):
-            skip = max(best.get(j, (0, 0, 0)), left, key=lambda m: (m[0], m[1] - m[2]))
-            if words[j] == word:
-                count, first, _ = best.get(j - 1, (0, 0, 0))
-                match = (count + 1, first if count else j, j)
-                skip = max(match, skip, key=lambda m: (m[0], m[1] - m[2]))
-            row[j] = left = skip
-        best = row
-    return max(best.values(), key=lambda m: (m[0], m[1] - m[2]), default=(0, 0, 0))
+def _places(bits: dict[bytes, int], size: int, words: Iterable[bytes]) -> tuple[int, int]:
+    """Most words of a known text that are in order in ``words``, and how many of these it takes to hold that many.
+
+    ``bits`` has the places of each word of the known text (the bit-parallel method of Hyyrö, 2004).
+    """
+    missing = every = (1 << size) - 1
+    held = end = 0
+    for at, word in enumerate(words, 1):
+        both = missing & bits.get(word, 0)
+        if both:
+            missing = (missing + both | missing - both) & every
+            if size - missing.bit_count() > held:
+                held, end = held + 1, at
+    return held, end
+
+
+def _aligned(known: Known, words: list[bytes], start: int, end: int) -> tuple[int, int, int]:
+    """Most words of a known text found in order in ``words[start:end]``; and the first and last place, close together."""
+    held, length = _places(known.bits, known.size, words[start:end])
+    _, back = _places(known.reverse, known.size, reversed(words[start : start + length]))
+    return held, start + length - back, start + length - 1
+
+
+def _stretches(index: Index, hits: list[tuple[int, int]], count: int) -> Iterator[tuple[int, int, int]]:
+    """Where known texts may be, as (known, start, end): around finds that would lie on nearly the same copy."""
+    at = 0
+    while at < len(hits):
+        known, shift = hits[at]
+        size = index.known[known].size
+        band, after = 2 + size // 8, at
+        while after < len(hits) and hits[after][0] == known and hits[after][1] - shift < band:
+            after += 1
+        start, end = max(0, shift - band), min(count, hits[after - 1][1] + size + band)
+        # A text of which a fourth is missing, however spread, keeps more phrases than this.
+        if end - start >= LEAST_COVERAGE * size and after - at >= size // 32:
+            yield known, start, end
+        at = after
 
 
 def scan(text: str, index: Index) -> list[tuple[str, float, int, int]]:
@@ -86,18 +120,16 @@ def scan(text: str, index: Index) -> list[tuple[str, float, int, int]]:
     if not len(hashes):
         return []
     at = np.searchsorted(index.fingerprints, hashes).clip(max=len(index.fingerprints) - 1)
-    candidates = set()
+    hits = []
     for place in np.flatnonzero(index.fingerprints[at] == hashes).tolist():
-        candidates |= {(known, place - own) for known, own in index.places[int(hashes[place])]}
+        hits += [(known, place - own) for known, own in index.places[int(hashes[place])]]
     found, done = [], {}
-    for known, shift in sorted(candidates):
-        size = len(index.words[known])
-        if shift <= done.get(known, -1):
-            continue
-        held, first, last = _aligned(index.words[known], words.words, shift, 2 + size // 8)
+    for known, start, end in _stretches(index, sorted(hits), len(words)):
+        start, size = max(start, done.get(known, 0)), index.known[known].size
+        held, first, last = _aligned(index.known[known], words.words, start, end)
         if held >= LEAST_COVERAGE * size:
             found.append((held, held / size, known, first, last))
-            done[known] = last
+            done[known] = last + 1
     if not found:
         return []
     bounds = [m.span() for m in re.finditer(rb"\S+", plain)]

@@ -25,3 +25,12 @@ def test_every_one_of_many_notices_is_found():
     notice = "Licensed under the MIT License"
     text = f"Größe: {notice}. " * 3000
     assert [text[start:end] for _, _, start, end in scan(text, Index(LICENSES))] == [notice] * 3000
+
+
+def test_texts_cut_off_at_an_edge_are_found():
+    words, index = LICENSES[2][1].split(), Index(LICENSES)
+    least = -(-3 * len(words) // 4) + 1
+    for n in range(least, len(words)):
+        for part in (" ".join(words[:n]).rstrip(","), " ".join(words[-n:]).lstrip('("')):
+            ((name, coverage, start, end),) = scan(part, index)
+            assert (name, start, end) == ("MIT", 0, len(part)) and coverage < 1
