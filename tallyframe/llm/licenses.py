@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ PHRASE, CHOOSE = 3, 2
 #: Share of a text's words that a document must hold in order.
 LEAST_COVERAGE = 0.75
 
-# Standard notices and permission texts by licence (SPDX identifiers where there are any).
+# Standard notices and opening clauses by licence (SPDX identifiers where there are any).  Whole texts are in license_texts.
 LICENSES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -33,6 +35,17 @@ LICENSES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("BSD", "Released under the BSD License."),
+    ("BSD", "Licensed under the BSD License."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Licensed under the ISC License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -42,6 +55,13 @@ LICENSES = [
     ("proprietary", "All rights reserved."),
 ]
 
+
+def known_texts() -> list[tuple[str, str]]:
+    """The notices above and the whole texts in the folder ``license_texts``, where each file is named after its licence."""
+    texts = sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+    return [*LICENSES, *((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in texts if file.name.endswith(".txt"))]
+
+
 _PLAIN = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256)).lower()
 
 
@@ -60,7 +80,7 @@ class Known:
 class Index:
     """The known texts, and for each fingerprint where it occurs in them."""
 
-    def __init__(self, licenses: list[tuple[str, str]]):
+    def __init__(self, licenses: Iterable[tuple[str, str]]):
         self.names = [name for name, _ in licenses]
         texts = [Words(text.encode().translate(_PLAIN)) for _, text in licenses]
         self.known = [Known(text.words) for text in texts]
@@ -72,6 +92,11 @@ class Index:
         self.fingerprints = np.array(sorted(self.places), dtype=np.uint64)
 
 
+@lru_cache(maxsize=2)
+def _index(licenses: tuple[tuple[str, str], ...]) -> Index:
+    return Index(licenses)
+
+
 def _places(bits: dict[bytes, int], size: int, words: Iterable[bytes]) -> tuple[int, int]:
     """Most words of a known text that are in order in ``words``, and how many of these it takes to hold that many.
 
@@ -123,13 +148,12 @@ def scan(text: str, index: Index) -> list[tuple[str, float, int, int]]:
     hits = []
     for place in np.flatnonzero(index.fingerprints[at] == hashes).tolist():
         hits += [(known, place - own) for known, own in index.places[int(hashes[place])]]
-    found, done = [], {}
+    found = []
     for known, start, end in _stretches(index, sorted(hits), len(words)):
-        start, size = max(start, done.get(known, 0)), index.known[known].size
+        size = index.known[known].size
         held, first, last = _aligned(index.known[known], words.words, start, end)
         if held >= LEAST_COVERAGE * size:
             found.append((held, held / size, known, first, last))
-            done[known] = last + 1
     if not found:
         return []
     bounds = [m.span() for m in re.finditer(rb"\S+", plain)]
@@ -144,12 +168,16 @@ def scan(text: str, index: Index) -> list[tuple[str, float, int, int]]:
 
 
 def license_spans(
-    docs: DataFrame, licenses: list[tuple[str, str]] = LICENSES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, licenses: list[tuple[str, str]] | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Every licence found: ``id, license, coverage, start, end``; a text without one, null or empty, has no row."""
-    index = Index(licenses)
+    """Every licence found: ``id, license, coverage, start, end``; a text without one, null or empty, has no row.
+
+    ``licenses`` are names and texts to look for, by default those of ``known_texts``.
+    """
+    known = tuple(known_texts() if licenses is None else licenses)
 
     def find(texts: pa.Array) -> pa.Array:
+        index = _index(known)
         rows = [[dict(zip(("license", "coverage", "start", "end"), span)) for span in scan(text, index)] for text in strings(texts)]
         fields = [("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]
         return pa.array(rows, pa.list_(pa.struct(fields)))

@@ -1,6 +1,6 @@
 """Licence notices at known places in made-up texts."""
 
-from tallyframe.llm.licenses import LICENSES, Index, license_spans, scan
+from tallyframe.llm.licenses import LICENSES, Index, known_texts, license_spans, scan
 
 
 def test_every_known_text_is_found_where_it_stands():
@@ -34,3 +34,17 @@ def test_texts_cut_off_at_an_edge_are_found():
         for part in (" ".join(words[:n]).rstrip(","), " ".join(words[-n:]).lstrip('("')):
             ((name, coverage, start, end),) = scan(part, index)
             assert (name, start, end) == ("MIT", 0, len(part)) and coverage < 1
+
+
+def test_whole_texts_are_found_to_their_end(texts):
+    known = [(name, text.strip()) for name, text in known_texts()[len(LICENSES) :]]
+    rows = license_spans(texts(*(f"Some words before.\n\n{text}\n\nAnd after." for _, text in known))).orderBy("doc_id", "start").collect()
+    assert [(r.doc_id, r.license, r.coverage) for r in rows] == [(i, name, 1) for i, (name, _) in enumerate(known)]
+    assert all(len(text) - 3 <= r.end - r.start <= len(text) for r, (_, text) in zip(rows, known, strict=True))
+
+
+def test_notices_of_related_licences_are_told_apart():
+    index = Index(known_texts())
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    for kind, name in [("General", "GPL-3.0"), ("Lesser General", "LGPL-3.0"), ("Affero General", "AGPL-3.0")]:
+        assert [span[0] for span in scan(notice.format(f"{kind} Public License"), index)] == [name]
