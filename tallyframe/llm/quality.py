@@ -26,6 +26,12 @@ BANDS = [
     (4096, 1.45, 4.5),
     (16384, 1.5, 6.0),
 ]
+# Bytes beyond the first that UTF-8 spends on a letter of an alphabet other than
+# Latin, by the letter's first byte: Greek to Arabic, then the alphabets of India
+# to Georgia.  Such bytes say little and pack away, also in clean prose.  Signs
+# that stand for syllables or words say more and need all of theirs.
+_EXTRA = np.zeros(256, dtype=np.uint8)
+_EXTRA[0xCD:0xE0], _EXTRA[0xE0:0xE2] = 1, 2
 CHUNK_BYTES = 4096
 LEVEL = 3
 
@@ -60,9 +66,13 @@ def _ratio(data: bytes | memoryview, packer: zstandard.ZstdCompressor) -> float:
     return len(data) / len(packer.compress(data))
 
 
-def _outside(size: int, ratio: float) -> bool:
-    _, least, greatest = max(band for band in BANDS if band[0] <= size)
-    return not least <= ratio <= greatest
+def _outside(data: bytes | memoryview, ratio: float) -> bool:
+    """Whether a ratio leaves the band; the greatest one holds for letters of one byte, and is higher for longer ones."""
+    _, least, greatest = max(band for band in BANDS if band[0] <= len(data))
+    if ratio <= greatest:
+        return ratio < least
+    extra = int(_EXTRA[np.frombuffer(data, dtype=np.uint8)].sum())
+    return ratio * (len(data) - extra) > greatest * len(data)
 
 
 def measure(text: str, packer: zstandard.ZstdCompressor) -> tuple:
@@ -76,7 +86,7 @@ def measure(text: str, packer: zstandard.ZstdCompressor) -> tuple:
     odd = 0
     for at in range(0, len(data), CHUNK_BYTES):
         chunk = data[at : at + CHUNK_BYTES]
-        odd += len(chunk) * _outside(len(chunk), ratio if len(chunk) == len(data) else _ratio(chunk, packer))
+        odd += len(chunk) * _outside(chunk, ratio if len(chunk) == len(data) else _ratio(chunk, packer))
     share = odd / len(data) if data else 0.0
     return (
         len(words),
@@ -85,7 +95,7 @@ def measure(text: str, packer: zstandard.ZstdCompressor) -> tuple:
         len(lines) - len(set(lines)),
         n_repeat,
         failed,
-        not failed and not _outside(len(data), ratio) and share <= 0.5,
+        not failed and not _outside(data, ratio) and share <= 0.5,
         ratio,
         share,
     )

@@ -6,12 +6,14 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
+from tallyframe.llm.licenses import known_texts
 from tallyframe.llm.packing import pack, plan
 from tallyframe.llm.personal import mask, personal_data, spans, without_personal_data
 from tallyframe.llm.prefixes import PrefixTable, prefix_table, token_counts
-from tallyframe.llm.quality import measure, quality
+from tallyframe.llm.quality import LEVEL, measure, quality
 from tallyframe.llm.tokens import tokenizer_path
 
 # All names, numbers and keys here are made up for the tests.
@@ -150,3 +152,15 @@ def test_plan_holds_each_length_as_often_as_asked():
 
 def test_measure_is_defined_for_long_text():
     assert measure("ab " * 400_000, __import__("zstandard").ZstdCompressor())[0] == 400_000
+
+
+@pytest.mark.parametrize("first", ["a", "α", "а", "अ", "ก"])
+def test_clean_prose_is_kept_in_any_alphabet_and_repetition_is_not(first):
+    # English prose with each letter replaced by one of another alphabet, as a stand-in for prose in it.
+    letters = {ord("a") + i: chr(ord(first) + i) for i in range(25)}
+    prose = " ".join(dict(known_texts())["MPL-2.0"].lower().split()).translate(letters)
+    packer = zstandard.ZstdCompressor(level=LEVEL)
+    for size in (400, 1100, 3000):
+        starts = range(0, len(prose) - size, size)
+        assert all(measure(prose[i : i + size], packer)[6] for i in starts)
+        assert not any(measure((prose[i : i + size // 12] + " ") * 12, packer)[6] for i in starts)
