@@ -225,10 +225,10 @@ def _describe(pages: pa.Array) -> pa.Array:
         root, blocks = parse(page)
         text = shape(root)
         texts = {(node.slot, _hash(block)) for node, block, _ in blocks}
-        longest = max((block for _, block, _ in blocks), key=len, default="")
-        rows.append({"shape": text, "longest": _hash(longest), "blocks": [{"slot": s, "hash": h} for s, h in texts]})
+        content = "\n".join(block for _, block, _ in blocks)
+        rows.append({"shape": text, "content": _hash(content), "blocks": [{"slot": s, "hash": h} for s, h in texts]})
     blocks_type = pa.list_(pa.struct([("slot", pa.int32()), ("hash", pa.int64())]))
-    return pa.array(rows, pa.struct([("shape", pa.string()), ("longest", pa.int64()), ("blocks", blocks_type)]))
+    return pa.array(rows, pa.struct([("shape", pa.string()), ("content", pa.int64()), ("blocks", blocks_type)]))
 
 
 def _aligned(shapes: pa.Array, wrappers: pa.Array) -> pa.Array:
@@ -251,21 +251,21 @@ def _host(url: Column) -> Column:
 def templates(pages: DataFrame) -> DataFrame:
     """For hosts with a template: ``host, wrapper, template`` from rows ``host, html``, with the node and hash of each text.
 
-    Pages whose longest block is the same are copies of one text and count once,
-    so that copied articles don't pass for a template.
+    Pages whose blocks are all the same are copies of one page and count once, so
+    that copied articles don't pass for a template.
     """
     path = new_work_dir(pages.sparkSession, "page-shapes")
-    described = F.arrow_udf(_describe, "shape string, longest long, blocks array<struct<slot int, hash long>>")
+    described = F.arrow_udf(_describe, "shape string, content long, blocks array<struct<slot int, hash long>>")
     pages.select("host", described("html").alias("d")).select("host", "d.*").write.parquet(path)
     seen = pages.sparkSession.read.parquet(path)
     shapes = seen.groupBy("host", "shape").count()
     wrappers = shapes.groupBy("host").agg(F.max(F.struct("count", "shape")).getField("shape").alias("wrapper"))
     nodes = shapes.join(wrappers, "host").select("host", "shape", "wrapper", F.arrow_udf(_aligned, "array<int>")("shape", "wrapper").alias("nodes"))
-    totals = seen.select("host", "longest").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    totals = seen.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     texts = (
-        seen.select("host", "shape", "longest", F.explode("blocks").alias("b"))
+        seen.select("host", "shape", "content", F.explode("blocks").alias("b"))
         .join(nodes, ["host", "shape"])
-        .select("host", "wrapper", F.get("nodes", F.col("b.slot")).alias("slot"), "b.hash", "longest")
+        .select("host", "wrapper", F.get("nodes", F.col("b.slot")).alias("slot"), "b.hash", "content")
         .filter("slot >= 0")
         .distinct()
     )

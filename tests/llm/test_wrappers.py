@@ -37,3 +37,11 @@ def test_text_that_a_host_repeats_is_dropped(spark):
     assert got[20] == "Welcome to our site\nCopy\n" + story.format(1) + "\nAll rights reserved"
     assert got[40] == got[41] == "" and got[42].startswith("A title\n")
     assert page_texts(pages.limit(0)).count() == 0
+
+
+def test_repeated_text_longer_than_the_paragraphs_is_dropped(spark):
+    # Made up for the test.
+    notice = "Nothing on these pages is advice of any kind, and whoever acts on it does so at their own risk and cost. " * 3
+    rows = [(n, f"http://a.example/{n}", f"<div><p>Story {n} was short.</p></div><div><p>{notice}</p></div>") for n in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_texts(pages).collect()} == {n: f"Story {n} was short." for n in range(8)}
