@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.balance import pack_evenly
 from tallyframe.llm.leaks import leaked_questions
 from tallyframe.llm.licenses import license_spans
 from tallyframe.llm.likelihood import document_scores
+from tallyframe.llm.manifest import hash_tree
 from tallyframe.llm.packing import pack
 from tallyframe.llm.passages import without_repeated_passages
 from tallyframe.llm.personal import personal_data
 from tallyframe.llm.prefixes import token_counts
 from tallyframe.llm.quality import quality
+from tallyframe.llm.resampling import resample
 from tallyframe.llm.similar import similar_documents
 from tallyframe.llm.tokens import tokenizer_path
 from tallyframe.llm.wrappers import page_texts
@@ -95,3 +98,27 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base: str) -> DataFrame:
     """Licence texts and notices in the documents: which, how much of it, and where."""
     return license_spans(_documents(spark, base))
+
+
+def document_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: its digest, the roots above it, its proof, and whether the root still holds after a spot check.
+
+    The spot check adds 1 to the stored length of every seventh document, by a
+    checksum of its id, as silent damage would.
+    """
+    picked = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    damage = {"n_chars": F.when(picked, F.col("n_chars") + 1).otherwise(F.col("n_chars"))}
+    tree = hash_tree(_documents(spark, base), changes=damage)
+    proof = F.sha2(F.array_join("path", "").cast("binary"), 256).alias("proof_sha256")
+    verified = (F.col("changed_root") == F.col("root")).alias("verified")
+    return tree.select("doc_id", "leaf", "subroot", "root", proof, F.col("changed_root").alias("folded_root"), verified)
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: how much its words are like the benchmark's, and its rank among the tenth drawn for that."""
+    return resample(_documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
+
+
+def evenly_packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Per piece of a document: the sequence of up to 1024 tokens it goes to, all of about the same cost, and its place there."""
+    return pack_evenly(_documents(spark, base), tokenizer_path("byte_bpe_50k.json"))
