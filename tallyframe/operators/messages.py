@@ -66,25 +66,6 @@ def body_digest(df: DataFrame) -> DataFrame:
     return df.withColumn("body_digest", F.unhex(F.sha2(F.col("value"), 256)))
 
 
-def drop_retries(df: DataFrame) -> DataFrame:
-    """Keep one message per (key, body): the least (partition, offset) of each group.
-
-    Producer retries repeat the key and the body bytes.  Each group is
-    reduced by a map-side combined minimum over a 32-byte digest of the body,
-    so only digests and the winning offsets are shuffled.
-    """
-    keyed = body_digest(df.select("key", "value", "topic", "partition", "offset"))
-    first = keyed.groupBy("key", "body_digest").agg(
-        F.min(F.struct("partition", "offset", "topic")).alias("first")
-    )
-    winners = first.select(
-        F.col("first.topic").alias("topic"),
-        F.col("first.partition").alias("partition"),
-        F.col("first.offset").alias("offset"),
-    )
-    return df.join(winners, ["topic", "partition", "offset"], "left_semi")
-
-
 def retry_free_orders(df: DataFrame) -> DataFrame:
     """Good decoded messages, each producer retry group reduced to its least (partition, offset).
 
@@ -160,3 +141,36 @@ def quarantine_summary(df: DataFrame) -> DataFrame:
         "partition",
         instant_to_utc(F.window("produced", "1 hour").start).alias("hour"),
     ).agg(F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+
+
+def stream_positions(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Where each stream job stands in every partition of the topics it reads: one row per ``job, topic, partition``.
+
+    ``committed_offset`` is the next offset the job will read, from its last commit
+    that names one, even if it is lower than earlier ones; null if there is none.
+    ``first_offset`` and ``latest_offset`` are the partition's range.
+    """
+    commits = commits.withColumn("partition", F.col("partition").cast("int"))
+    last = F.max(F.struct("committed_at", "commit_id", "next_offset")).alias("last")
+    positions = commits.where(F.col("next_offset").isNotNull()).groupBy("job", "topic", "partition").agg(last)
+    ranges = messages.groupBy("topic", "partition").agg(F.min("offset").alias("first_offset"), F.max("offset").alias("latest_offset"))
+    return (
+        commits.select("job", "topic")
+        .distinct()
+        .join(ranges, "topic")
+        .join(positions, ["job", "topic", "partition"], "left")
+        .select("job", "topic", "partition", F.col("last.next_offset").alias("committed_offset"), "first_offset", "latest_offset")
+    )
+
+
+def consumer_lag(positions: DataFrame, messages: DataFrame) -> DataFrame:
+    """How far each position trails its partition: ``lag`` messages, of which the oldest was produced at ``oldest_unread``.
+
+    The lag is negative where a position lies beyond the last message.
+    """
+    start = F.coalesce("committed_offset", "first_offset")
+    unread = messages.select("topic", "partition", "offset", "timestamp").join(positions, ["topic", "partition"]).where(F.col("offset") >= start)
+    oldest = unread.groupBy("job", "topic", "partition").agg(F.min("timestamp").alias("oldest_unread"))
+    return positions.join(oldest, ["job", "topic", "partition"], "left").select(
+        "job", "topic", "partition", "committed_offset", "latest_offset", (F.col("latest_offset") + 1 - start).alias("lag"), "oldest_unread"
+    )

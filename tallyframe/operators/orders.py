@@ -87,9 +87,16 @@ def orders_rejects(df: DataFrame) -> DataFrame:
     return checked_rows(df).where(F.col("reason").isNotNull()).select(*EXPORT_COLUMNS, "reason")
 
 
-def valid_orders(df: DataFrame) -> DataFrame:
-    """Distinct export rows that pass every check, as typed order columns."""
+def valid_lines(df: DataFrame) -> DataFrame:
+    """Distinct export rows that pass every check: ``source_file``, ``line`` and the typed order columns.
+
+    ``line`` is a digest of all columns of the row as exported, nulls told from
+    empty text, so it identifies the row wherever it turns up again.
+    """
+    line = F.unhex(F.sha2(F.to_json(F.struct(*EXPORT_COLUMNS)), 256))
     return checked_rows(df).where(F.col("reason").isNull()).select(
+        "source_file",
+        line.alias("line"),
         "orderId",
         "itemId",
         F.col("typed_quantity").alias("quantity"),
@@ -98,6 +105,11 @@ def valid_orders(df: DataFrame) -> DataFrame:
     )
 
 
+def valid_orders(df: DataFrame) -> DataFrame:
+    """Distinct export rows that pass every check, as typed order columns."""
+    return valid_lines(df).select(*ORDER_COLUMNS)
+
+
 def surrogate_ids(orders: DataFrame, after: int) -> DataFrame:
     """Number typed orders ``after + 1 ...`` in time order, continuing a table's sequence."""
     return dense_ids(orders, [F.col(c).asc_nulls_first() for c in ID_ORDER], after + 1)
@@ -193,8 +205,8 @@ def item_id_variants(item_ids: DataFrame) -> DataFrame:
     """Groups of raw item ids equal after trimming and upper-casing, with rows per id and source.
 
     ``item_ids`` holds ``itemId`` and ``source``.  Rows are first counted per
-    (normalized, itemId, source), so the window that counts spellings per
-    normalized id sees a handful of rows per id, however hot the item.
+    (normalized, itemId, source), so the window that compares the first and the
+    last spelling of an id sees a handful of rows per id, however hot the item.
     """
     normalized = F.upper(trim_control(F.col("itemId")))
     counts = (
@@ -202,5 +214,14 @@ def item_id_variants(item_ids: DataFrame) -> DataFrame:
         .groupBy(normalized.alias("normalized"), "itemId", "source")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    spellings = F.size(F.collect_set("itemId").over(Window.partitionBy("normalized")))
-    return counts.select("*", spellings.alias("_spellings")).where(F.col("_spellings") >= 2).drop("_spellings")
+    group = Window.partitionBy("normalized")
+    differ = F.min("itemId").over(group) < F.max("itemId").over(group)
+    return counts.select("*", differ.alias("_differ")).where("_differ").drop("_differ")
+
+
+def item_spellings(item_ids: DataFrame) -> DataFrame:
+    """``itemId, right`` for every spelling that isn't its item's most common one; ties go to the first in code-point order."""
+    normalized = F.upper(trim_control(F.col("itemId")))
+    counts = item_ids.where(F.col("itemId").isNotNull()).groupBy("itemId").agg(F.count("*").alias("rows")).withColumn("item", normalized)
+    best = Window.partitionBy("item").orderBy(F.col("rows").desc(), "itemId")
+    return counts.select("itemId", F.first("itemId").over(best).alias("right")).where("itemId <> right")

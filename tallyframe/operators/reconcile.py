@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,3 +31,14 @@ def multiset_diff(left: DataFrame, right: DataFrame, left_side: str, right_side:
         F.explode(F.array_repeat(F.lit(1), F.abs(F.col("_a") - F.col("_b")).cast("int"))).alias("_copy"),
     )
     return surplus.drop("_copy")
+
+
+def fuller_side(first: DataFrame, second: DataFrame, key: list[Column]) -> DataFrame:
+    """Of every group of rows with equal ``key``, nulls included, the rows of the side that has more; on a tie the first's.
+
+    Each side's rows stay as they are.  One window adds up the votes of a group,
+    and spills to disk if the group is large.
+    """
+    both = first.withColumn("_first", F.lit(True)).unionByName(second.withColumn("_first", F.lit(False)))
+    votes = F.sum(F.when(F.col("_first"), 1).otherwise(-1)).over(Window.partitionBy(*key))
+    return both.withColumn("_votes", votes).where((F.col("_votes") >= 0) == F.col("_first")).select(first.columns)

@@ -23,11 +23,6 @@ def distinct_per_group(df: DataFrame, group: str, value: str, out: str) -> DataF
     return pairs.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias(out))
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct ``value``s of each ``group``, for few large groups."""
-    return df.groupBy(group).agg(F.approx_count_distinct(value, rsd=relative_error).cast("double").alias(out))
-
-
 def quantiles_per_group(df: DataFrame, group: str, value: str, accuracy: int = 10_000) -> DataFrame:
     """Row count, median and 90th percentile of ``value`` per group (Greenwald-Khanna).
 
@@ -46,7 +41,7 @@ def heavy_hitters(counts: DataFrame, share: float, key: str = "itemId", count: s
     """Keys holding at least ``share`` of the summed ``count``s.
 
     ``counts`` holds one exact count per key (already combined map-side), so
-    the result meets any error bound; the total is one scalar.
+    the result meets any error bound; the total is a scalar subquery.
     """
-    total = counts.agg(F.coalesce(F.sum(count), F.lit(0)).alias("n")).first()["n"]
-    return counts.where(F.col(count) >= F.lit(share * total)).select(key, count)
+    total = counts.agg(F.coalesce(F.sum(count), F.lit(0))).scalar()
+    return counts.where(F.col(count) >= F.lit(share) * total).select(key, count)

@@ -7,7 +7,7 @@ shuffle, so very frequent words never pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import (
@@ -155,6 +155,66 @@ def word_document_frequency(df: DataFrame, delimiters: str = WORD_DELIMITERS) ->
     )
 
 
+def word_index(df: DataFrame, delimiters: str = WORD_DELIMITERS) -> DataFrame:
+    """``word, file_name, lines``: the numbers of a file's lines that hold the word, ascending, each once."""
+    held = df.select("file_name", "line_no", F.explode(F.array_distinct(word_tokens(F.col("value"), delimiters))).alias("word"))
+    return held.groupBy("word", "file_name").agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
+
+
+def _with_totals(rows: DataFrame, totals: DataFrame, word: str, spread: int = 16) -> DataFrame:
+    """Join ``totals``, one row per ``word``, to rows of which very many may share a word.
+
+    Rows of a word are dealt out to ``spread`` tasks, and its total goes to each of them.
+    """
+    slot = F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int")
+    everywhere = totals.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return rows.withColumn("_slot", slot).join(everywhere, [word, "_slot"]).drop("_slot")
+
+
+def file_keywords(df: DataFrame, top: int = 10, delimiters: str = WORD_DELIMITERS) -> DataFrame:
+    """For every file, the ``top`` words that set it apart: ``file_name, rank, word, count, score``.
+
+    A word scores its count times the log of how rare files with it are (TF-IDF),
+    rounded to six decimals; a word of every file scores 0.  Ties go to the first
+    word in code-point order.
+    """
+    counts = word_count_per_file(df, delimiters)
+    files = counts.groupBy("word").agg(F.count("*").alias("files"))
+    total = df.where(F.size(word_tokens(F.col("value"), delimiters)) > 0).agg(F.count_distinct("file_name")).scalar()
+    score = F.round(F.col("count") * F.log(total / F.col("files")), 6)
+    best = Window.partitionBy("file_name").orderBy(F.col("score").desc(), "word")
+    scored = _with_totals(counts, files, "word").withColumn("score", score)
+    ranked = scored.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= top)
+    return ranked.select("file_name", "rank", "word", "count", "score")
+
+
+def word_phrases(df: DataFrame, least: int = 5, significant: float = 10.83, delimiters: str = WORD_DELIMITERS) -> DataFrame:
+    """Pairs of words that follow each other in a line far more often than chance explains.
+
+    Returns ``word, next_word, count, expected, score``, where the score is Dunning's
+    log-likelihood ratio; 10.83 is reached by chance once in a thousand pairs.
+    Pairs found fewer than ``least`` times or no more often than expected are left out.
+    """
+    tokens = df.select(word_tokens(F.col("value"), delimiters).alias("t")).where(F.size("t") > 1)
+    follow = F.zip_with(
+        F.slice("t", F.lit(1), F.size("t") - 1), F.slice("t", F.lit(2), F.size("t") - 1), lambda a, b: F.struct(a.alias("word"), b.alias("next_word"))
+    )
+    pairs = tokens.select(F.inline(follow)).groupBy("word", "next_word").agg(F.count("*").alias("count"))
+    total = tokens.agg(F.coalesce(F.sum(F.size("t") - 1), F.lit(0))).scalar()
+    starts = pairs.groupBy("word").agg(F.sum("count").alias("starts"))
+    ends = pairs.groupBy("next_word").agg(F.sum("count").alias("ends"))
+    found = _with_totals(_with_totals(pairs.where(F.col("count") >= least), starts, "word"), ends, "next_word")
+    found = found.withColumn("total", total)
+
+    def cell(pairs: Column, row: Column, column: Column) -> Column:
+        return F.when(pairs > 0, pairs * F.log(pairs / (row * column / F.col("total")))).otherwise(0.0)
+
+    n, a, b, both = F.col("total"), F.col("starts"), F.col("ends"), F.col("count")
+    score = 2 * (cell(both, a, b) + cell(a - both, a, n - b) + cell(b - both, n - a, b) + cell(n - a - b + both, n - a, n - b))
+    scored = found.select("word", "next_word", "count", (a * b / n).alias("expected"), score.alias("score"))
+    return scored.where((F.col("count") > F.col("expected")) & (F.col("score") >= significant))
+
+
 def vocabulary_size_approx(df: DataFrame, relative_error: float = 0.005, delimiters: str = WORD_DELIMITERS) -> DataFrame:
     """One row ``words``: a HyperLogLog++ estimate of the distinct words.
 
@@ -170,8 +230,8 @@ def frequent_words(df: DataFrame, share: float = 0.001, delimiters: str = WORD_D
     """Words making up at least ``share`` of all word occurrences, with their counts.
 
     Counts are exact (map-side combined), which meets any error bound; the
-    total is one scalar from a shuffle-free pass over the lines.
+    total is a scalar subquery, a pass over the lines that shuffles one number a task.
     """
-    total = df.agg(F.coalesce(F.sum(F.size(word_tokens(F.col("value"), delimiters))), F.lit(0)).alias("n")).first()["n"]
+    total = df.agg(F.coalesce(F.sum(F.size(word_tokens(F.col("value"), delimiters))), F.lit(0))).scalar()
     counts = count_by_word(words(df, delimiters=delimiters))
-    return counts.where(F.col("count") >= F.lit(share * total))
+    return counts.where(F.col("count") >= F.lit(share) * total)

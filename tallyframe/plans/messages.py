@@ -44,6 +44,14 @@ def stream_partition_offsets(spark: SparkSession, base: str) -> DataFrame:
     return M.partition_offsets(_messages(spark, base))
 
 
+def stream_consumer_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per stream job and topic partition: how far the committed position trails the last message."""
+    # Written first, so that Spark knows its size: a row for each job and partition is broadcast, and no message is shuffled.
+    positions = new_work_dir(spark, "stream-positions")
+    write_new_table(M.stream_positions(table(spark, base, "stream_commits"), _messages(spark, base)), positions)
+    return M.consumer_lag(spark.read.parquet(positions), _messages(spark, base))
+
+
 def message_lateness_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Good messages counted by how far event time trails produce time."""
     return M.lateness_histogram(_messages(spark, base))
@@ -88,13 +96,6 @@ def window_counts_duplicate_check(spark: SparkSession, base: str) -> DataFrame:
     return WN.duplicate_windows(_stored_windows(spark, base))
 
 
-def window_counts_repair(spark: SparkSession, base: str) -> DataFrame:
-    """Write the repaired table (latest write per window) as a new table version and return it."""
-    out = new_work_dir(spark, "window-counts-repaired")
-    write_new_table(WN.latest_windows(_stored_windows(spark, base)), out)
-    return spark.read.parquet(out)
-
-
 def window_counts_audit(spark: SparkSession, base: str) -> DataFrame:
     """Stored windows from 2024-05-01 on whose count the messages do not confirm."""
     since = F.lit("2024-05-01 00:00:00").cast("timestamp_ntz")

@@ -227,3 +227,39 @@ SELECT reason, topic, "partition", CAST(timezone('UTC', time_bucket(INTERVAL 1 H
        count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset
 FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+CONSUMER_LAG_SQL = """
+WITH positions AS (
+    SELECT job, topic, "partition", arg_max(next_offset, (committed_at, commit_id)) AS committed_offset
+    FROM stream_commits WHERE next_offset IS NOT NULL GROUP BY ALL),
+ranges AS (
+    SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS latest_offset FROM order_messages GROUP BY ALL)
+SELECT job, topic, "partition", committed_offset, latest_offset, latest_offset + 1 - coalesce(committed_offset, first_offset) AS lag,
+       (SELECT min("timestamp") FROM order_messages m
+        WHERE m.topic = r.topic AND m."partition" = r."partition" AND m."offset" >= coalesce(committed_offset, first_offset)) AS oldest_unread
+FROM (SELECT DISTINCT job, topic FROM stream_commits) JOIN ranges r USING (topic) LEFT JOIN positions USING (job, topic, "partition")
+"""
+
+ARCHIVED_MESSAGES_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM order_messages
+"""
+
+# Of each order, item and second, the source with more rows.
+MERGED_ORDERS_SQL = rf"""
+SELECT (SELECT coalesce(max(id), 0) FROM stored_orders)
+       + row_number() OVER (ORDER BY "timestamp" NULLS FIRST, "orderId" NULLS FIRST, "itemId" NULLS FIRST,
+                                     quantity NULLS FIRST, price NULLS FIRST) AS id,
+       "orderId", "itemId", quantity, price, "timestamp"
+FROM (SELECT *, sum(vote) OVER (PARTITION BY "orderId", upper(regexp_replace("itemId", '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')),
+                                             date_trunc('second', "timestamp")) AS votes
+      FROM (SELECT 1 AS vote, * FROM ({VALID_ORDERS_SQL})
+            UNION ALL SELECT -1, "orderId", "itemId", quantity, price, "timestamp" FROM ({RETRY_FREE_MESSAGES_SQL})))
+WHERE (votes >= 0) = (vote > 0)
+"""
+
+REPAIRED_ITEM_IDS_SQL = f"""
+SELECT id, "orderId", coalesce(best, "itemId") AS "itemId", quantity, price, "timestamp"
+FROM stored_orders LEFT JOIN (
+    SELECT DISTINCT "itemId", first_value("itemId") OVER (PARTITION BY normalized ORDER BY total DESC, "itemId") AS best
+    FROM (SELECT normalized, "itemId", sum(rows) AS total FROM ({ITEM_ID_VARIANTS_SQL}) GROUP BY ALL)) USING ("itemId")
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.time import SECOND_MICROS, floor_utc
 from tallyframe.operators import orders as O
+from tallyframe.operators.baskets import companions
 from tallyframe.operators.ids import dense_ids
 from tallyframe.operators.messages import decode_orders, encode_orders, good_orders, body_digest
 from tallyframe.operators.reconcile import multiset_diff
@@ -161,6 +162,12 @@ def item_id_variants(spark: SparkSession, base: str) -> DataFrame:
     return O.item_id_variants(batch.unionByName(stream).unionByName(stored))
 
 
+def item_companions(spark: SparkSession, base: str) -> DataFrame:
+    """For every item, the five items found on most orders with it, over stored and exported orders."""
+    stored = table(spark, base, "stored_orders").select("orderId", "itemId")
+    return companions(stored.unionByName(_valid(spark, base).select("orderId", "itemId")))
+
+
 def orders_publish(spark: SparkSession, base: str) -> DataFrame:
     """Publish valid export rows as JSON messages to a new topic folder and read them back."""
     out = new_work_dir(spark, "order-topic")

@@ -122,3 +122,22 @@ SELECT "orderId" AS key,
        || ',"timestamp":' || coalesce('"' || strftime("timestamp", '%Y-%m-%dT%H:%M:%S.%fZ') || '"', 'null') || '}}' AS value
 FROM ({VALID_ORDERS_SQL})
 """
+
+ITEM_COMPANIONS_SQL = f"""
+WITH held AS (
+    SELECT DISTINCT "orderId", "itemId" FROM (
+        SELECT "orderId", "itemId" FROM stored_orders UNION ALL SELECT "orderId", "itemId" FROM ({VALID_ORDERS_SQL}))
+    WHERE "orderId" <> ''),
+pairs AS (
+    SELECT a."itemId", b."itemId" AS companion, count(*) AS orders
+    FROM held a JOIN held b ON a."orderId" = b."orderId" AND a."itemId" <> b."itemId" GROUP BY ALL)
+SELECT "itemId", CAST(row_number() OVER (PARTITION BY "itemId" ORDER BY orders DESC, companion) AS INTEGER) AS rank, companion, orders,
+       orders / (SELECT count(*) FROM held h WHERE h."itemId" = pairs."itemId") AS share
+FROM pairs QUALIFY rank <= 5
+"""
+
+# The stored orders, then those of the exports, copied by two runs.
+OFFLOADED_ORDERS_SQL = f"""
+SELECT run, CAST("timestamp" AS DATE) AS day, id, "orderId", "itemId", quantity, price, "timestamp"
+FROM (SELECT 1 AS run, * FROM stored_orders UNION ALL SELECT 2, * FROM ({NUMBERED_ORDERS_SQL}))
+"""

@@ -13,6 +13,7 @@ from tallyframe.session import new_work_dir
 from tallyframe.sources.files import csv_parts_scan, csv_sink, line_projection, text_scan
 
 WORD_COUNT_SCHEMA = "word STRING, count BIGINT"
+WORD_INDEX_SCHEMA = "word STRING, file_name STRING, lines ARRAY<INT>"
 
 # Word-count CSV keeps words byte for byte: no whitespace trimming on write or read.
 _VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "comment": "\0"}
@@ -38,12 +39,10 @@ def text_to_csv_job(spark: SparkSession, input_path: str, output_path: str, inpu
 def write_lines_csv(lines: DataFrame, output_path: str) -> None:
     """Write lines, trimmed of characters up to U+0020, quoted with a space.
 
-    The CSV writer trims fields by default, but not a run of trailing spaces
-    when the space is also the quote character, so lines are trimmed first
-    and every line follows the same rule.
+    The CSV writer trims a field's start before it quotes and its end after that,
+    so a line that ends in spaces keeps them, escaped.
     """
-    trimmed = lines.select(trim_control(F.col("value")).alias("value"))
-    csv_sink(trimmed, output_path, quote=" ", quote_all=False)
+    csv_sink(line_projection(lines), output_path, quote=" ")
 
 
 def word_count_job(
@@ -81,6 +80,16 @@ def ordered_readback(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("position", parsed.word.alias("word"), parsed["count"].alias("count"))
 
 
+def write_word_index(index: DataFrame, path: str) -> None:
+    """Write a word index as a new folder sorted by word, so that looking one up reads a small part of one file."""
+    index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name").write.parquet(path)
+
+
+def find_word(spark: SparkSession, index_path: str, word: str) -> DataFrame:
+    """The files and lines of a written index that hold ``word``, in any case."""
+    return spark.read.schema(WORD_INDEX_SCHEMA).parquet(index_path).where(F.col("word") == F.lower(F.lit(word)))
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -170,6 +179,23 @@ def word_document_frequency(spark: SparkSession, base: str) -> DataFrame:
     return W.word_document_frequency(_text(spark, base))
 
 
+def word_index(spark: SparkSession, base: str) -> DataFrame:
+    """Write an index from every word to its files and lines to a new folder, and return it."""
+    out = new_work_dir(spark, "word-index")
+    write_word_index(W.word_index(_text(spark, base)), out)
+    return spark.read.schema(WORD_INDEX_SCHEMA).parquet(out)
+
+
+def file_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """The ten words that set each source file apart from the others, with their scores."""
+    return W.file_keywords(_text(spark, base), 10)
+
+
+def word_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of words that follow each other far more often than chance explains."""
+    return W.word_phrases(_text(spark, base))
+
+
 def top_words(spark: SparkSession, base: str) -> DataFrame:
     """The 100 most frequent words, ties broken by word."""
     return W.top_words(W.count_by_word(W.words(_text(spark, base))), 100)

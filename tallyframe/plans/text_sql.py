@@ -78,11 +78,12 @@ SELECT line_id, CAST(pos - 1 AS INTEGER) AS pos, word FROM (
 NON_EMPTY_TOKENS_SQL = f"SELECT * FROM ({EXPLODED_TOKENS_SQL}) WHERE word <> ''"
 
 # The line a space-quoted CSV writer emits for each input line.
-SPACE_QUOTED_CSV_LINES_SQL = f"""
-SELECT CASE WHEN t = '' THEN '""'
-            WHEN contains(t, ',') OR contains(t, ' ') THEN ' ' || replace(t, ' ', '\\ ') || ' '
-            ELSE t END AS line
-FROM (SELECT {_TRIMMED} AS t FROM text_lines)
+SPACE_QUOTED_CSV_LINES_SQL = r"""
+SELECT CASE WHEN s = '' THEN '""'
+            WHEN contains(s, ',') OR contains(s, ' ')
+            THEN ' ' || regexp_replace(replace(replace(s, '\', '\\'), ' ', '\ '), '[\x00-\x20]+$', '') || ' '
+            ELSE regexp_replace(s, '[\x00-\x20]+$', '') END AS line
+FROM (SELECT regexp_replace(value, '^[\x00-\x20]+', '') AS s FROM text_lines)
 """
 
 FREQUENT_WORDS_SQL = f"""
@@ -92,3 +93,35 @@ SELECT word, count FROM ({WORD_COUNTS_SQL}) WHERE count >= 0.001 * (SELECT count
 TOKENIZED_LINES_SQL = r"""
 SELECT line_id, regexp_split_to_array(lower(value), '[ \t\n\x0B\f\r.,;"-]+') AS tokens FROM text_lines
 """
+
+WORD_INDEX_SQL = r"""
+SELECT word, file_name, list_sort(list(DISTINCT line_no)) AS lines
+FROM (SELECT file_name, line_no, unnest(regexp_split_to_array(lower(value), '[ \t\n\x0B\f\r.,;"-]+')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word, file_name
+"""
+
+FILE_KEYWORDS_SQL = f"""
+SELECT file_name, CAST(rank AS INTEGER) AS rank, word, count, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank FROM (
+        SELECT file_name, word, count, round(count * ln(total / count(*) OVER (PARTITION BY word)), 6) AS score
+        FROM (SELECT file_name, word, count(*) AS count FROM ({_WORDS}) GROUP BY ALL),
+             (SELECT CAST(count(DISTINCT file_name) AS DOUBLE) AS total FROM ({_WORDS}))))
+WHERE rank <= 10
+"""
+
+# Scores are sums of four cells, each the pairs in it times the log of how many more they are than expected.
+WORD_PHRASES_SQL = r"""
+WITH lines AS (
+    SELECT list_filter(regexp_split_to_array(lower(value), '[ \t\n\x0B\f\r.,;"-]+'), lambda w: w <> '') AS t FROM text_lines),
+pairs AS (
+    SELECT t[i] AS word, t[i + 1] AS next_word, count(*) AS o
+    FROM (SELECT t, unnest(range(1, len(t))) AS i FROM lines) GROUP BY ALL),
+totals AS (
+    SELECT *, sum(o) OVER (PARTITION BY word)::DOUBLE AS a, sum(o) OVER (PARTITION BY next_word)::DOUBLE AS b,
+           sum(o) OVER ()::DOUBLE AS n FROM pairs),
+cells AS (
+    SELECT *, unnest([{'o': o::DOUBLE, 'e': a * b / n}, {'o': a - o, 'e': a * (n - b) / n},
+                      {'o': b - o, 'e': (n - a) * b / n}, {'o': n - a - b + o, 'e': (n - a) * (n - b) / n}]) AS c FROM totals)
+SELECT word, next_word, o AS count, a * b / n AS expected, 2 * sum(CASE WHEN c.o > 0 THEN c.o * ln(c.o / c.e) ELSE 0 END) AS score
+FROM cells WHERE o >= 5 AND o > a * b / n GROUP BY ALL HAVING score >= 10.83
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,21 +20,11 @@ def csv_sink(df: DataFrame, path: str, quote: str = '"', quote_all: bool = False
     """Write headerless comma-separated part files; by default fail if ``path`` exists.
 
     A space as ``quote`` does not turn quoting off: a field holding a comma or
-    space is wrapped in spaces and its inner spaces are escaped with a
-    backslash, and an empty field is written as ``""``.  Nothing else is
-    quoted or escaped: a leading ``#`` and backslashes stay as they are.
+    space is wrapped in spaces and its backslashes and inner spaces are escaped
+    with a backslash, and an empty field is written as ``""``.  A leading ``#`` is
+    no reason to quote.
     """
-    plain = df.write.options(comment="\0", charToEscapeQuoteEscaping="\0")
-    plain.csv(path, mode=mode, quote=quote, quoteAll=quote_all, header=False)
-
-
-def csv_sink_ordered(df: DataFrame, path: str, by: list[str | Column], mode: str = "errorifexists") -> None:
-    """Write ``df`` globally sorted by ``by``: parts read in file-name order are in order.
-
-    The sort range-partitions the rows, and each task writes one part whose
-    name carries its partition number, so no single task receives all rows.
-    """
-    df.orderBy(*by).write.csv(path, mode=mode, header=False)
+    df.write.option("comment", "\0").csv(path, mode=mode, quote=quote, quoteAll=quote_all, header=False)
 
 
 def csv_parts_scan(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:

@@ -43,8 +43,3 @@ def jdbc_range_scan(
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str], omit: tuple[str, ...] = ()) -> None:
     """Append rows; ``omit`` drops columns the database fills itself, such as a sequence key."""
     df.drop(*omit).write.jdbc(url, table, mode="append", properties=properties)
-
-
-def jdbc_replace(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
-    """Replace the table's rows, keeping its definition (truncate, then insert)."""
-    df.write.option("truncate", "true").jdbc(url, table, mode="overwrite", properties=properties)

@@ -2,11 +2,13 @@
 
 A table folder may hold part files directly and in sub-folders written by
 separate appends (one per stream micro-batch), so it is always read with a
-recursive listing.  Appends never rewrite or remove existing files.
+recursive listing.  Neither appends nor replacements remove existing files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,22 @@ def rename_folder(spark: SparkSession, old: str, new: str) -> None:
         raise FileExistsError(f"can't rename {old} to {new}")
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder and its files; only for folders that the caller itself has written in the same run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, hidden ones included; none if there is no such path."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(hadoop_path) if entry.isDirectory())
+
+
 def path_is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a file rather than a folder."""
     jvm = spark.sparkContext._jvm
@@ -75,6 +93,28 @@ def write_new_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def store(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write a new folder of a table so that all its rows appear at once, or none if the job is stopped."""
+    hidden = f"{folder.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(hidden)
+    rename_folder(rows.sparkSession, hidden, folder)
+
+
+def replace_table(df: DataFrame, path: str) -> str:
+    """Put the rows of ``df``, which may be read from the table itself, in place of the table's rows.
+
+    The rows are written beside the table, which keeps its name until they are
+    complete.  Then the folders change names, so no former file is lost: they
+    are in the folder whose path is returned.  Nothing else may write to the
+    table meanwhile.
+    """
+    spark, table, version = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex[:12]
+    df.write.parquet(f"{table}.new-{version}")
+    rename_folder(spark, table, f"{table}.old-{version}")
+    rename_folder(spark, f"{table}.new-{version}", table)
+    return f"{table}.old-{version}"
+
+
 def max_id(df: DataFrame, column: str = "id") -> int:
     """Greatest value of ``column``, or 0 for an empty table.  One scalar reaches the driver."""
     row = df.agg(F.max(column).alias("m")).first()

@@ -91,12 +91,12 @@ def test_publish_round_trip(spark):
     assert sorted(map(tuple, decoded.drop("reason").collect()), key=str) == sorted(map(tuple, valid.collect()), key=str)
 
 
-def test_drop_retries_keeps_least_position(spark):
+def test_of_retries_the_first_is_kept(spark):
     body = b'{"orderId":"O","itemId":"A"}'
     rows = [(b"k", body, "orders", 3, 10, T0, 0), (b"k", body, "orders", 1, 50, T0, 0), (None, body, "orders", 2, 5, T0, 0),
             (None, body, "orders", 0, 9, T0, 0), (b"k", b'{"orderId":"O","itemId":"B"}', "orders", 3, 11, T0, 0)]
     df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
-    got = sorted((r.partition, r.offset) for r in M.drop_retries(df).collect())
+    got = sorted((r.partition, r.offset) for r in M.retry_free_orders(df).collect())
     assert got == [(0, 9), (1, 50), (3, 11)]
 
 
@@ -135,3 +135,18 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before[0][0][7] == dt.datetime(2024, 3, 10, 7, 30)
+
+
+def test_consumer_lag(spark):
+    at = [T0 + dt.timedelta(minutes=i) for i in range(9)]
+    rows = [(None, b"", "orders", p, offset, at[offset % 10], 0) for p in range(4) for offset in (10, 11, 12, 13)]
+    commits = [(1, "a", "orders", 0, 13, at[1]), (2, "a", "orders", 0, 11, at[2]), (3, "a", "orders", 0, None, at[3]),  # set back, then unknown
+               (4, "a", "orders", 1, 20, at[1]), (5, "a", "orders", 2, None, at[1]), (6, "b", "orders", 3, 12, at[1]),
+               (7, "b", "orders", 3, 14, at[1]), (8, "b", "other", 0, 1, at[1]), (9, "c", "other", 0, 1, at[1])]
+    commits = spark.createDataFrame(commits, "commit_id long, job string, topic string, partition long, next_offset long, committed_at timestamp")
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    lag = M.consumer_lag(M.stream_positions(commits, messages), messages).withColumn("minute", F.minute("oldest_unread"))
+    got = {(r.job, r.partition): (r.committed_offset, r.latest_offset, r.lag, r.minute) for r in lag.collect()}
+    unread = (None, 13, 4, 0)
+    assert got == {("a", 0): (11, 13, 3, 1), ("a", 1): (20, 13, -6, None), ("a", 2): unread, ("a", 3): unread,
+                   ("b", 0): unread, ("b", 1): unread, ("b", 2): unread, ("b", 3): (14, 13, 0, None)}
