@@ -1,8 +1,8 @@
 """Decoding order message bodies held as JSON.
 
 A body is valid when it is UTF-8 text holding exactly one JSON object.  It is
-parsed once into a VARIANT value, and each field is then checked by its JSON
-type: ``orderId`` and ``itemId`` must be strings, ``quantity`` and ``price``
+parsed once, all fields are taken from it in one go, and each is then checked by
+its JSON type: ``orderId`` and ``itemId`` must be strings, ``quantity`` and ``price``
 JSON integers (no fraction or exponent) within 32 bits, and ``timestamp`` a
 date-time string with an optional zone.
 """
@@ -17,36 +17,40 @@ from tallyframe.functions.values import zoned_datetime_text
 # The order fields of a message, in the order their checks are applied.
 ORDER_FIELDS = ("orderId", "itemId", "quantity", "price", "timestamp")
 
-# JSON whitespace allowed around the object.
-_JSON_SPACE = " \t\n\r"
+# A message's fields, each still of any type.
+_FIELDS = f"struct<{','.join(f'{name}:variant' for name in ORDER_FIELDS)}>"
 
 
-def json_object(body: Column) -> Column:
-    """VARIANT of a binary body that is UTF-8 text of one JSON object, else null."""
+def parsed_body(body: Column) -> list[Column]:
+    """``_both``, the parsed list of a binary body and its digest, and ``_digest``, null unless the body is UTF-8 text.
+
+    A parser stops after the first value, whatever follows.  No text holds its own
+    digest, so if the digest comes second, the body is one whole value.
+    """
     text = body.cast("string")
-    starts_object = F.btrim(text, F.lit(_JSON_SPACE)).startswith("{")
-    # A parser may stop after the first value, so the body is read as the first of two.
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    whole = (F.try_variant_get(both, "$[1]", "string") == "end") & F.try_variant_get(both, "$[2]", "variant").isNull()
-    return F.when(F.is_valid_utf8(text) & starts_object & whole, F.try_variant_get(both, "$[0]", "variant"))
+    digest = F.md5(body)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    return [both.alias("_both"), F.when(F.is_valid_utf8(text), digest).alias("_digest")]
 
 
-def field_type(doc: Column, name: str) -> Column:
-    """JSON type of a field: STRING, BIGINT, DECIMAL(..), DOUBLE, VOID (null), or null if missing."""
-    return F.schema_of_variant(F.try_variant_get(doc, f"$.{name}", "variant"))
+def order_object() -> Column:
+    """From the parsed body: a struct of its order fields as VARIANT values, or null if it isn't one JSON object."""
+    whole = F.try_variant_get("_both", "$[1]", "string") == F.col("_digest")
+    return F.when(whole, F.try_variant_get("_both", "$[0]", _FIELDS))
 
 
 def field_lookups(doc: Column) -> list[Column]:
     """For every order field: its JSON type ``_t_<name>`` and raw value ``_v_<name>``.
 
-    Strings are read as strings and numbers as 32-bit integers (null when out
-    of range); the type decides afterwards whether the value counts.
+    The type is STRING, BIGINT, DECIMAL(..), DOUBLE, VOID (null), or null if the
+    field is missing.  Strings are read as strings and numbers as 32-bit integers
+    (null when out of range); the type decides afterwards whether the value counts.
     """
     as_type = {"orderId": "string", "itemId": "string", "quantity": "int", "price": "int", "timestamp": "string"}
     cols = []
     for name in ORDER_FIELDS:
-        cols.append(field_type(doc, name).alias(f"_t_{name}"))
-        cols.append(F.try_variant_get(doc, f"$.{name}", as_type[name]).alias(f"_v_{name}"))
+        cols.append(F.schema_of_variant(doc[name]).alias(f"_t_{name}"))
+        cols.append(F.try_variant_get(doc[name], "$", as_type[name]).alias(f"_v_{name}"))
     return cols
 
 

@@ -15,7 +15,7 @@ INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 # Date-time text: YYYY-MM-DD, a space or T, HH:MM:SS and an optional
 # fraction of one to six digits.  The calendar check is done by
-# try_make_timestamp_ntz, which rejects month 13, 30 February or hour 24.
+# the cast, which rejects month 13, 30 February or hour 24.
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,6})?"
 
 # Zone suffix accepted on message timestamps: Z or +HH:MM / -HH:MM.
@@ -27,21 +27,9 @@ def integer_text(col: Column) -> Column:
     return F.when(col.rlike(INTEGER_TEXT), F.trim(col).try_cast("int"))
 
 
-def _wall_clock(text: Column) -> Column:
-    """TIMESTAMP_NTZ of ``YYYY-MM-DD?HH:MM:SS[.f]`` text whose shape is already checked."""
-    return F.try_make_timestamp_ntz(
-        F.substring(text, 1, 4).cast("int"),
-        F.substring(text, 6, 2).cast("int"),
-        F.substring(text, 9, 2).cast("int"),
-        F.substring(text, 12, 2).cast("int"),
-        F.substring(text, 15, 2).cast("int"),
-        F.substring(text, 18, 9).try_cast("decimal(8,6)"),
-    )
-
-
 def datetime_text(col: Column) -> Column:
     """UTC ``TIMESTAMP_NTZ`` of zone-less date-time text, else null."""
-    return F.when(col.rlike(DATETIME_TEXT + r"\z"), _wall_clock(col))
+    return F.when(col.rlike(DATETIME_TEXT + r"\z"), col.try_cast("timestamp_ntz"))
 
 
 def zoned_datetime_text(col: Column) -> Column:
@@ -61,5 +49,5 @@ def zoned_datetime_text(col: Column) -> Column:
     minutes = F.when(has_offset, offset).otherwise(F.lit(0))
     return F.when(
         col.rlike(DATETIME_TEXT + ZONE_SUFFIX),
-        F.timestamp_add("MINUTE", -minutes, _wall_clock(local)),
+        F.timestamp_add("MINUTE", -minutes, local.try_cast("timestamp_ntz")),
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.messages import field_lookups, json_object, timestamp_ok, typed_fields
+from tallyframe.functions.messages import field_lookups, order_object, parsed_body, timestamp_ok, typed_fields
 from tallyframe.functions.time import instant_to_utc, utc_micros, utc_to_instant
 
 DECODED_COLUMNS = ("orderId", "itemId", "quantity", "price", "timestamp")
@@ -27,8 +27,9 @@ def decode_orders(df: DataFrame, keep: tuple[str, ...] = ("topic", "partition",
     is parsed once, in successive projections that Spark keeps apart because
     their outputs are used several times.
     """
-    parsed = df.select(*keep, json_object(F.col("value")).alias("_doc"))
-    looked_up = parsed.select(*keep, F.col("_doc").isNotNull().alias("_object"), *field_lookups(F.col("_doc")))
+    parsed = df.select(*keep, *parsed_body(F.col("value")))
+    opened = parsed.select(*keep, order_object().alias("_doc"))
+    looked_up = opened.select(*keep, F.col("_doc").isNotNull().alias("_object"), *field_lookups(F.col("_doc")))
     typed = looked_up.select(*keep, "_object", "_t_timestamp", *typed_fields())
     typed = typed.select("*", timestamp_ok().alias("_ok_timestamp"))
     reason = F.when(~F.col("_object"), F.lit("malformed"))

@@ -1,6 +1,7 @@
 """Decoding, quarantine, retries and delivery reports of order messages."""
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -150,3 +151,11 @@ def test_consumer_lag(spark):
     unread = (None, 13, 4, 0)
     assert got == {("a", 0): (11, 13, 3, 1), ("a", 1): (20, 13, -6, None), ("a", 2): unread, ("a", 3): unread,
                    ("b", 0): unread, ("b", 1): unread, ("b", 2): unread, ("b", 3): (14, 13, 0, None)}
+
+
+def test_text_after_the_object_is_malformed(spark):
+    """Bodies made up to look whole to a parser that stops early."""
+    good = b'{"orderId":"O","itemId":"A"}'
+    tails = [b"", b" \n", b' junk', b',"end"] junk', b',5', b'"]', b'}', b',"' + hashlib.md5(good).hexdigest().encode() + b'"] junk']
+    got = {r.offset: r.reason for r in M.decode_orders(messages(spark, [good + tail for tail in tails])).collect()}
+    assert [got[i + 1] for i in range(len(tails))] == [None, None] + ["malformed"] * 6
