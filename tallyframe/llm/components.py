@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.session import new_work_dir
+from tallyframe.llm.joins import join_totals, written
 
 
 def _least_neighbour(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the least b of each a as ``low``; the aggregate combines before it shuffles, and joins split hot keys."""
-    return pairs.join(pairs.groupBy("a").agg(F.min("b").alias("low")), "a")
+    """Pairs (a, b) with the least b of each a as ``low``; the aggregate combines before it shuffles."""
+    return join_totals(pairs, pairs.groupBy("a").agg(F.min("b").alias("low")), "a")
 
 
 def _kept(edges: DataFrame) -> tuple[DataFrame, tuple]:
     """Edges written to the work folder, and their number and a sum over them, which tell whether a round changed any."""
-    path = new_work_dir(edges.sparkSession, "components")
-    edges.distinct().write.parquet(path)
-    edges = edges.sparkSession.read.parquet(path)
+    edges = written(edges.distinct(), "components")
     return edges, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
 
