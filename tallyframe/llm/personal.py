@@ -31,7 +31,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Parts of a digit run in which several numbers stand side by side.
 _CARD_IN_RUN = re.compile(r"(?<![0-9])(?:[0-9]{16,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])")
 _PHONE_IN_RUN = re.compile(r"\+(?:1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}|[2-9][0-9]{0,2}(?:[ .-]?\(?[0-9]{2,5}\)?){2,4})(?![0-9])")
-_VALUE = re.compile(r"""(?:\s+(?:number|no|id|key|is))?[\s:=#."']{1,5}([A-Za-z0-9][A-Za-z0-9_-]*(?: [A-Z0-9]{4}){0,7})""", re.IGNORECASE)
+_AFTER_CUE = re.compile(r"""(?:\s+(?:number|no|id|key|is)\b)?[\s:=#."']{1,5}(?=[A-Za-z0-9])""", re.IGNORECASE)
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3}\b)?")
+_IDENTIFIER = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*(?: [0-9]{4}\b)*")
 _USER_URL = re.compile(r"://[^\s/@:?#]+(?::[^\s/@?#]*)?@[^\s/?#]+")
 _SCHEME_END = re.compile(r"[A-Za-z][A-Za-z0-9+.-]{0,19}\Z")
 
@@ -42,8 +44,7 @@ Span = tuple[int, int]
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for anchor, kind in [("@", "email"), ("://", "url"), *((cue, "account") for cue in CUES)]:
-        for form in {anchor, anchor.upper(), anchor.capitalize()}:
-            automaton.add_word(form, kind)
+        automaton.add_word(anchor, kind)
     automaton.make_automaton()
     return automaton
 
@@ -66,12 +67,25 @@ def _email(text: str, at: int, after: int) -> Span | None:
     return (start, domain.end()) if domain and start < at else None
 
 
+def _valid_iban(value: str) -> bool:
+    """Whether the check digits of a bank account number fit."""
+    value = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+
+
 def _account(text: str, end: int) -> Span | None:
-    """The identifier announced by a cue that ends before ``end``."""
-    value = _VALUE.match(text, end)
-    if not value or len(_digits(value[1])) < 5 or len(value[1]) < 8:
+    """The identifier announced by a cue that ends before ``end``: an IBAN as far as its check digits fit, or one with five digits."""
+    start = _AFTER_CUE.match(text, end)
+    if not start:
         return None
-    return value.span(1)
+    if iban := _IBAN.match(text, start.end()):
+        # Capitals or digits that follow may look like one more group.
+        ends = [iban.end(), *(iban.start() + m.start() for m in reversed(list(re.finditer(" ", iban[0]))))]
+        for last in ends:
+            if last - iban.start() >= 15 and _valid_iban(text[iban.start() : last]):
+                return iban.start(), last
+    value = _IDENTIFIER.match(text, start.end())
+    return value.span() if len(_digits(value[0])) >= 5 and len(value[0]) >= 8 else None
 
 
 def _url(text: str, at: int) -> Span | None:
@@ -89,7 +103,9 @@ def _find(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
     base: dict[str, list[Span]] = {kind: [] for kind in KINDS[:4]}
     more: dict[str, list[Span]] = {kind: [] for kind in KINDS}
     after = 0
-    for last, kind in _anchors().iter(text):
+    lower = text.lower()
+    # Few letters change their length in lower case; only a text with one is searched letter by letter.
+    for last, kind in _anchors().iter(lower if len(lower) == len(text) else "".join(c.lower()[0] for c in text)):
         if kind == "email":
             if span := _email(text, last, after):
                 base["email"].append(span)

@@ -88,6 +88,24 @@ def test_personal_data_holds_every_plain_match_and_takes_runs_apart(texts):
     assert masked[-1] is None and masked[9] == "Write to <email>, not a@b or <email><email>".replace("<email><email>", mask("a@b@c.de@f.gh"))
 
 
+@pytest.mark.parametrize("text, masked", [
+    ("account number 12345678 with some more text here", "account number <account> with some more text here"),
+    ("IBAN DE89 3704 0044 0532 0130 00 is mine", "IBAN <account> is mine"),
+    ("iban: GB82WEST12345698765432 AND 2024", "iban: <account> AND 2024"),
+    ("IBAN DE89 3704 0044 0532 0130 01, mistyped", "IBAN <account> 01, mistyped"),
+    ("Social Security number 123-45-6789", "Social Security number <account>"),
+    ("API Key: 9f8e7d6c5b4a, Api Key: 1a2b3c4d5e", "API Key: <account>, Api Key: <account>"),
+    ("İİİ account 1234 5678 9012 and 1234", "İİİ account <account> and 1234"),
+])
+def test_identifiers_are_taken_whole_and_no_further(text, masked):
+    assert mask(text) == masked
+
+
+def test_long_texts_are_searched_in_proportion():
+    assert len(spans("a@b.cc account 12345678 " * 50_000)) == 100_000
+    assert spans("account " * 200_000) == [] and spans("a" * 1_000_000 + "@") == []
+
+
 def test_quality_counts_and_verdicts(texts):
     rng = np.random.default_rng(1)
     vocabulary = ["".join(rng.choice(list("aeioutnrsldm"), rng.integers(2, 9))) for _ in range(3000)]
