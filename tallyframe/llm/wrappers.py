@@ -13,8 +13,8 @@ import html
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import takewhile
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -29,9 +29,12 @@ LEAST_PAGES, LEAST_SHARE = 4, 0.5
 #: Elements nested more deeply belong to the one around them.
 DEEPEST = 200
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+|[^>]*)>", re.DOTALL)
+# A tag ends before the next one opens, or a page of unclosed tags would be searched to its end for each of them.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([A-Za-z][^\s/<>]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+|[^<>]*)>", re.DOTALL)
+_QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
+_HIDDEN = re.compile(r"(?<![^\s\"'])hidden(?![^\s=/])", re.IGNORECASE)
+_NOT_DISPLAYED = re.compile(r"\bstyle\s*=\s*(?:\"[^\"]*|'[^']*|)\bdisplay\s*:\s*none", re.IGNORECASE)
 
 # Elements that separate blocks of text; all others are part of the text around them.
 BLOCKS = set(
@@ -48,6 +51,9 @@ ASIDE_NAMES = set(
     "subscribe subscription share sharing social related recommended comment comments disqus respond replies form search login signup pagination pager "
     "toolbar contentinfo".split()
 )
+# Words that name a page's header, but within an article the part that holds its title.
+TITLE_NAMES = {"header", "masthead", "banner"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _VOID = {"hr"}
 
@@ -62,6 +68,11 @@ class Node:
         self.slot, self.text = 0, ""
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether a tag has the attribute ``hidden`` or a style that keeps it from being displayed."""
+    return bool(_HIDDEN.search(_QUOTED.sub('""', attributes)) or _NOT_DISPLAYED.search(attributes))
+
+
 def parse(page: str) -> tuple[Node, list[tuple[Node, str, float]]]:
     """The tree of a page's block elements, and its blocks of text in order with their element and their share of links."""
     root = Node("html", "html", False, 0)
@@ -106,10 +117,11 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str, float]]]:
             up, names = stack[-1], []
             if tag[3]:
                 names = re.split(r"[\s_-]+", " ".join("".join(filter(None, n)) for n in _NAMED.findall(tag[3])).lower())
-            named = not ASIDE_NAMES.isdisjoint(names) and {"no", "has", "with", "without"}.isdisjoint(names)
+            apart_names = ASIDE_NAMES - TITLE_NAMES if up.main else ASIDE_NAMES
+            named = not apart_names.isdisjoint(names) and {"no", "has", "with", "without"}.isdisjoint(names)
             marked = name in ("article", "main") or "main" in names and "article" not in names and not up.main
             apart = name in ASIDE and not (name == "header" and up.main)
-            aside = named or up.aside or apart or bool(tag[3] and _HIDDEN.search(tag[3]))
+            aside = named or up.aside or apart or bool(tag[3]) and _is_hidden(tag[3])
             if marked and not named and not up.main:
                 mains += 1
                 node = Node(name, name, False, mains)
@@ -147,8 +159,8 @@ def shape(root: Node) -> str:
     return text
 
 
-def _tree(text: str) -> list[tuple[str, list[int]]]:
-    """Nodes (label, children) of a written shape, by slot."""
+def _tree(text: str, kinds: dict[tuple, int]) -> tuple[list[tuple[str, list[int]]], list[int]]:
+    """Nodes (label, children) of a written shape, by slot, and the kind of each subtree: equal ones share a number."""
     nodes, stack = [], []
     for label, end in re.findall(r"\(([^()]*)|(\))", text):
         if end:
@@ -158,28 +170,48 @@ def _tree(text: str) -> list[tuple[str, list[int]]]:
                 nodes[stack[-1]][1].append(len(nodes))
             stack.append(len(nodes))
             nodes.append((label, []))
-    return nodes
+    own = [0] * len(nodes)
+    for i in reversed(range(len(nodes))):
+        own[i] = kinds.setdefault((nodes[i][0], *(own[c] for c in nodes[i][1])), len(kinds))
+    return nodes, own
 
 
 @lru_cache(maxsize=10_000)
 def align(own: str, wrapper: str) -> tuple[int, ...]:
-    """For each slot of a shape, the slot of the wrapper that simple tree matching pairs it with, or -1."""
-    a, b = _tree(own), _tree(wrapper)
+    """For each slot of a shape, the slot of the wrapper that simple tree matching pairs it with, or -1.
+
+    Equal children at the start and end of two nodes always match, so only the
+    stretch between them, where the pages differ, is compared child by child.
+    """
+    kinds: dict[tuple, int] = {}
+    (a, kind_a), (b, kind_b) = _tree(own, kinds), _tree(wrapper, kinds)
     if own == wrapper:
         return tuple(range(len(a)))
     known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+    sizes = [1] * len(a)
+    for i in reversed(range(len(a))):
+        sizes[i] += sum(sizes[c] for c in a[i][1])
 
     def match(x: int, y: int) -> tuple[int, list[tuple[int, int]]]:
         """Size of the greatest match of two subtrees, and the children it pairs."""
         if a[x][0] != b[y][0]:
             return 0, []
+        if kind_a[x] == kind_b[y]:
+            return sizes[x], list(zip(a[x][1], b[y][1], strict=True))
         if (x, y) not in known:
             xs, ys = a[x][1], b[y][1]
-            best = np.zeros((len(xs) + 1, len(ys) + 1), dtype=int).tolist()
+            same = lambda pair: kind_a[pair[0]] == kind_b[pair[1]]
+            pairs = list(takewhile(same, zip(xs, ys)))
+            xs, ys = xs[len(pairs) :], ys[len(pairs) :]
+            ends = list(takewhile(same, zip(reversed(xs), reversed(ys))))
+            xs, ys = xs[: len(xs) - len(ends)], ys[: len(ys) - len(ends)]
+            pairs += ends
+            total = 1 + sum(sizes[u] for u, _ in pairs)
+            best = [[0] * (len(ys) + 1) for _ in range(len(xs) + 1)]
             for i, u in enumerate(xs):
                 for j, v in enumerate(ys):
                     best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + match(u, v)[0])
-            pairs, i, j = [], len(xs), len(ys)
+            i, j = len(xs), len(ys)
             while i and j:
                 if best[i][j] == best[i - 1][j]:
                     i -= 1
@@ -188,7 +220,7 @@ def align(own: str, wrapper: str) -> tuple[int, ...]:
                 else:
                     i, j = i - 1, j - 1
                     pairs.append((xs[i], ys[j]))
-            known[x, y] = 1 + best[-1][-1], pairs
+            known[x, y] = total + best[-1][-1], pairs
         return known[x, y]
 
     found, todo = [-1] * len(a), [(0, 0)]
@@ -204,19 +236,16 @@ def _hash(text: str) -> int:
 
 
 def main_text(page: str, wrapper: str | None = None, template: set[tuple[int, int]] = frozenset()) -> str:
-    """The blocks of a page's main text, one a line, without those that the host's template has at the same node."""
+    """The blocks of a page's main text, one a line, without those that the host's template has at the same node.
+
+    Headings within a marked article stay, even if all of the host's articles have them.
+    """
     root, blocks = parse(page)
     if wrapper is not None and template:
         slots = align(shape(root), wrapper)
-        blocks = [b for b in blocks if (slots[b[0].slot], _hash(b[1])) not in template]
-    sizes: dict[int, int] = {}
-    for node, text, _ in blocks:
-        if node.main and not node.aside:
-            sizes[node.main] = sizes.get(node.main, 0) + len(text)
-    if sizes:
-        article = max(sizes, key=lambda m: (sizes[m], -m))
-        return "\n".join(text for node, text, _ in blocks if node.main == article and not node.aside)
-    return "\n".join(text for node, text, links in blocks if not node.aside and links < 0.8)
+        blocks = [b for b in blocks if b[0].main and b[0].tag in HEADINGS or (slots[b[0].slot], _hash(b[1])) not in template]
+    articles = [text for node, text, _ in blocks if node.main and not node.aside]
+    return "\n".join(articles or [text for node, text, links in blocks if not node.aside and links < 0.8])
 
 
 def _describe(pages: pa.Array) -> pa.Array:

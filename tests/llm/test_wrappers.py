@@ -1,5 +1,7 @@
 """Main text of made-up web pages."""
 
+import time
+
 from tallyframe.llm.wrappers import align, main_text, page_texts, parse, shape
 
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body class="with-sidebar">
@@ -45,3 +47,42 @@ def test_repeated_text_longer_than_the_paragraphs_is_dropped(spark):
     rows = [(n, f"http://a.example/{n}", f"<div><p>Story {n} was short.</p></div><div><p>{notice}</p></div>") for n in range(8)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.page_id: r.text for r in page_texts(pages).collect()} == {n: f"Story {n} was short." for n in range(8)}
+
+
+def test_only_hidden_elements_are_left_out():
+    shown = ['style="overflow:hidden"', 'class="overflow-hidden"', 'title="the hidden valley"', 'data-x="display: none"', "aria-hidden=false"]
+    gone = ["hidden", 'id="a" hidden', "hidden='until-found'", 'style="color:red; display : none"', "HIDDEN class=x", "style=display:none"]
+    page = "<article><p>First.</p>{}<p>Last.</p></article>"
+    assert [main_text(page.format(f"<div {a}>Text</div>")) for a in shown] == ["First.\nText\nLast."] * len(shown)
+    assert [main_text(page.format(f"<div {a}>Text</div>")) for a in gone] == ["First.\nLast."] * len(gone)
+
+
+def test_titles_and_second_articles_are_kept():
+    page = '<header class="site-header">Site</header><article><header class="entry-header"><h1>Title</h1></header><p>Body</p></article><article><p>Short</p></article>'
+    assert main_text(page) == "Title\nBody\nShort"
+
+
+def test_headings_that_all_articles_share_are_kept_and_other_repeated_text_is_not(spark):
+    page = "<article><h1>Soup {0}</h1><h2>Ingredients</h2><p>{0} onions</p><h2>Method</h2><p>Boil for {0} hours.</p><p>Tell your friends about this site!</p></article>"
+    pages = spark.createDataFrame([(n, "http://a.example/", page.format(n)) for n in range(9)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_texts(pages).collect()} == {
+        n: f"Soup {n}\nIngredients\n{n} onions\nMethod\nBoil for {n} hours." for n in range(9)
+    }
+
+
+def test_only_the_wrapper_tells_content_in_pages_without_telling_names(spark):
+    page = "<div><div>Today</div><div>Weather</div></div><div><div>{0} came first.</div><div>Then came {0} again.</div></div><div>Call us any time.</div>"
+    pages = spark.createDataFrame([(n, "http://a.example/", page.format(f"No. {n}")) for n in range(6)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_texts(pages).collect()} == {n: f"No. {n} came first.\nThen came No. {n} again." for n in range(6)}
+    assert main_text(page.format("It")).startswith("Today\nWeather\n")
+
+
+def test_broken_and_long_pages_take_time_in_proportion():
+    began = time.process_time()
+    for part in ("<a ", '<a "', "<!", "<a '>", "<p>x"):
+        main_text(part * (1_000_000 // len(part)))
+    blocks = ["<p>a</p>", "<ul><li>b</li></ul>"] * 2000
+    own, wrapper = (shape(parse("".join(b))[0]) for b in (blocks, [*blocks[:1500], "<h2>c</h2>", *blocks[1500:]]))
+    slots = align(own, wrapper)
+    assert -1 not in slots and slots[1] == 1
+    assert time.process_time() - began < 20
