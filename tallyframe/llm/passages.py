@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.joins import join_totals
 from tallyframe.llm.words import Words, covered, strings, winnow
 from tallyframe.session import new_work_dir
 
@@ -129,7 +130,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     copies = chosen.groupBy("key").agg(F.least(F.count("*"), F.lit(2)).cast("int").alias("copies"))
     each = chosen.select("key", F.explode("phrases").alias("phrase"))
     recurring = each.groupBy("phrase").count().filter("count > 1").select("phrase")
-    held = each.join(recurring, "phrase").groupBy("key").agg(F.collect_set("phrase").alias("recurring"))
+    held = join_totals(each, recurring, "phrase").groupBy("key").agg(F.collect_set("phrase").alias("recurring"))
 
     path = new_work_dir(spark, "windows")
     (
@@ -141,7 +142,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     )
     windows = spark.read.parquet(path)
     repeated = windows.groupBy("window").agg(F.sum("copies").alias("places")).filter("places > 1").select("window")
-    starts = windows.filter("copies = 1").join(repeated, "window").groupBy("key").agg(F.collect_list("start").alias("starts"))
+    starts = join_totals(windows.filter("copies = 1"), repeated, "window").groupBy("key").agg(F.collect_list("start").alias("starts"))
     result = F.arrow_udf(_without, "n_words long, n_removed long, kept string")("text", "starts", F.coalesce(F.col("copies") > 1, F.lit(False)))
     return (
         texts.join(copies.filter("copies > 1").join(starts, "key", "full"), "key", "left")
