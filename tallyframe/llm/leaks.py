@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.joins import written
 from tallyframe.llm.words import SPACE, Words, strings
 
 #: Words in a template window; a question with fewer words is one window.
@@ -225,7 +226,8 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
 
     document_windows.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     pairs = texts.select("key", _hashes(document_windows, F.col("text")).alias("window")).join(windows, "window")
-    pairs = pairs.groupBy("key").agg(F.collect_set("question_key").alias("question_keys"))
+    # Written first, a short list of candidates is broadcast, and the texts of all other documents stay where they are.
+    pairs = written(pairs.groupBy("key").agg(F.collect_set("question_key").alias("question_keys")), "leak-candidates")
     return (
         texts.join(pairs, "key")
         .select("id", "text", F.explode("question_keys").alias("question_key"))
