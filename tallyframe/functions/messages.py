@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyframe.functions.values import zoned_datetime_text
+from tallyframe.functions.time import instant_to_utc
+from tallyframe.functions.values import integer_text, zoned_datetime_text
 
 # The order fields of a message, in the order their checks are applied.
 ORDER_FIELDS = ("orderId", "itemId", "quantity", "price", "timestamp")
@@ -54,6 +55,28 @@ def field_lookups(doc: Column) -> list[Column]:
     return cols
 
 
+#: The last millisecond of the year 9999.
+_LAST_MILLISECOND = 253_402_300_799_999
+
+
+def repaired_fields(doc: Column) -> list[Column]:
+    """What fields of the wrong type clearly mean, as ``_r_<name>``, else null.
+
+    Quantities and prices may be integers written as text or with a fraction of
+    zero, times may be milliseconds since 1970 in UTC.
+    """
+    cols = []
+    for name in ("quantity", "price"):
+        kind, number = F.schema_of_variant(doc[name]), F.try_variant_get(doc[name], "$", "double")
+        whole = (number == F.floor(number)) & number.between(-(2**31), 2**31 - 1)
+        numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE", "FLOAT")
+        value = F.when(kind == "STRING", integer_text(F.try_variant_get(doc[name], "$", "string"))).when(numeric & whole, number.try_cast("int"))
+        cols.append(value.alias(f"_r_{name}"))
+    time = F.try_variant_get(doc["timestamp"], "$", "bigint")
+    time = F.when((F.schema_of_variant(doc["timestamp"]) == "BIGINT") & time.between(0, _LAST_MILLISECOND), time)
+    return [*cols, instant_to_utc(F.timestamp_millis(time)).alias("_r_timestamp")]
+
+
 def typed_fields() -> list[Column]:
     """From the lookups: each field's value (null when failing) and ``_ok_<name>``.
 

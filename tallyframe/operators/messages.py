@@ -5,43 +5,76 @@ Every operator here works the same on a bounded DataFrame and on a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.messages import field_lookups, order_object, parsed_body, timestamp_ok, typed_fields
+from tallyframe.functions.messages import field_lookups, order_object, parsed_body, repaired_fields, timestamp_ok, typed_fields
 from tallyframe.functions.time import instant_to_utc, utc_micros, utc_to_instant
 
 DECODED_COLUMNS = ("orderId", "itemId", "quantity", "price", "timestamp")
 
 
-def decode_orders(df: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
-    """Decode JSON bodies into typed order columns and a ``reason``.
-
-    ``reason`` is null for a good message, ``malformed`` when the body is not
-    UTF-8 text of one JSON object, else the first failing field among
-    orderId, itemId, quantity, price, timestamp.  Failing fields are null;
-    the other fields keep their decoded values.  The ``keep`` columns pass
-    through unchanged.
+def _checked(df: DataFrame, keep: tuple[str, ...], repairs: bool = False) -> DataFrame:
+    """The ``keep`` columns, the typed fields with a flag ``_ok_<name>`` each, whether the body is an ``_object``, and any repairs.
 
     The body is parsed once, each field is looked up once, and the time text
     is parsed once, in successive projections that Spark keeps apart because
     their outputs are used several times.
     """
+    doc, repaired = F.col("_doc"), [f"_r_{name}" for name in ("quantity", "price", "timestamp")] if repairs else []
     parsed = df.select(*keep, *parsed_body(F.col("value")))
     opened = parsed.select(*keep, order_object().alias("_doc"))
-    looked_up = opened.select(*keep, F.col("_doc").isNotNull().alias("_object"), *field_lookups(F.col("_doc")))
-    typed = looked_up.select(*keep, "_object", "_t_timestamp", *typed_fields())
-    typed = typed.select("*", timestamp_ok().alias("_ok_timestamp"))
+    looked_up = opened.select(*keep, doc.isNotNull().alias("_object"), *field_lookups(doc), *(repaired_fields(doc) if repairs else []))
+    typed = looked_up.select(*keep, "_object", "_t_timestamp", *typed_fields(), *repaired)
+    return typed.select("*", timestamp_ok().alias("_ok_timestamp"))
+
+
+def _reason() -> Column:
+    """The first check that a message fails, or null."""
     reason = F.when(~F.col("_object"), F.lit("malformed"))
     for name in DECODED_COLUMNS:
         reason = reason.when(~F.col(f"_ok_{name}"), F.lit(name))
-    decoded = typed.select(*keep, *DECODED_COLUMNS, reason.alias("reason"))
-    # Filters on the decoded columns would otherwise be pushed below these
-    # projections with the parse inlined into every condition; passing the
-    # row through a one-element generator keeps them above it.
+    return reason.alias("reason")
+
+
+def _apart(decoded: DataFrame) -> DataFrame:
+    """Keeps filters on decoded columns from being pushed below the projections, with the parse inlined into every condition.
+
+    They don't pass a generator, which here makes one row of each.
+    """
     return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
+def decode_orders(df: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+    """Decode JSON bodies into typed order columns and a ``reason``.
+
+    ``reason`` is null for a good message, ``malformed`` when the body is not
+    UTF-8 text of one JSON object, else the first failing field among
+    orderId, itemId, quantity, price, timestamp.  Failing fields are null;
+    the other fields keep their decoded values.  The ``keep`` columns pass
+    through unchanged.
+    """
+    return _apart(_checked(df, keep).select(*keep, *DECODED_COLUMNS, _reason()))
+
+
+def repair_orders(df: DataFrame) -> DataFrame:
+    """Rejected messages with their ``reason`` and, if all their failing fields are ``repaired``, what they mean.
+
+    A missing order id is the message's key, if that is text.  See
+    ``repaired_fields`` for the others.  Item ids and broken bodies are never guessed.
+    """
+    key = F.col("key").cast("string")
+    keep = ("key", "value", "topic", "partition", "offset", "timestamp")
+    renamed = df.withColumnRenamed("timestamp", "produced")
+    checked = _checked(renamed, (*keep[:-1], "produced"), repairs=True).withColumn("_r_orderId", F.when(F.is_valid_utf8(key), key))
+    fields = {name: F.when(F.col(f"_ok_{name}"), F.col(name)).otherwise(F.col(f"_r_{name}")) for name in DECODED_COLUMNS if name != "itemId"}
+    repaired = F.col("_object") & F.col("_ok_itemId")
+    for name in fields:
+        repaired &= F.col(f"_ok_{name}") | F.col(f"_r_{name}").isNotNull()
+    values = [fields.get(name, F.col(name)).alias(name) for name in DECODED_COLUMNS]
+    return _apart(checked.select(*keep[:-1], "produced", *values, _reason(), repaired.alias("repaired"))).where(F.col("reason").isNotNull())
+
+
 def good_orders(decoded: DataFrame, require_time: bool = True) -> DataFrame:
     """Decoded messages without a reject reason (and, by default, with an event time)."""
     good = decoded.where(F.col("reason").isNull())

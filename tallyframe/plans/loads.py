@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import trim_control
 from tallyframe.functions.time import SECOND_MICROS, floor_utc
 from tallyframe.operators import orders as O
-from tallyframe.operators.messages import quarantine, retry_free_orders
+from tallyframe.operators.messages import body_digest, quarantine, repair_orders, retry_free_orders
 from tallyframe.operators.reconcile import fuller_side
 from tallyframe.sources.tables import (
     ORDERS_SCHEMA,
@@ -100,3 +100,17 @@ def orders_offload_job(spark: SparkSession, orders: DataFrame, copy: str) -> Dat
         store(by_day.hint("rebalance", "day"), f"{copy}/run={runs[-1] + 1 if runs else 1}", "day")
     copied = spark.read.schema(schema).parquet(copy) if path_exists(spark, copy) else spark.createDataFrame([], schema)
     return copied.select("run", "day", "id", *O.ORDER_COLUMNS)
+
+
+def quarantine_reload_job(spark: SparkSession, messages: DataFrame, orders_table: str, quarantine_table: str) -> DataFrame:
+    """Append rejected messages whose meaning is clear to the orders table, and return the rows added.
+
+    Copies of a message, with equal key and body, are appended once.  All others
+    stay in quarantine, a new table, with their reason.
+    """
+    rejected = body_digest(repair_orders(messages))
+    write_new_table(rejected.where(~F.col("repaired")).select("topic", "partition", "offset", "produced", "reason", "value"), quarantine_table)
+    orders = rejected.where("repaired").groupBy("key", "body_digest").agg(F.min(F.struct(*O.ORDER_COLUMNS)).alias("order")).select("order.*")
+    after = max_id(read_table_or_empty(spark, orders_table, ORDERS_SCHEMA))
+    append_table(O.surrogate_ids(orders, after), orders_table)
+    return read_table_or_empty(spark, orders_table, ORDERS_SCHEMA).where(F.col("id") > after)

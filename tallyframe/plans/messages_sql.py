@@ -263,3 +263,35 @@ FROM stored_orders LEFT JOIN (
     SELECT DISTINCT "itemId", first_value("itemId") OVER (PARTITION BY normalized ORDER BY total DESC, "itemId") AS best
     FROM (SELECT normalized, "itemId", sum(rows) AS total FROM ({ITEM_ID_VARIANTS_SQL}) GROUP BY ALL)) USING ("itemId")
 """
+
+# Unread messages of each job; the topic holds those of the last 168 hours.
+UNREAD_MESSAGES_SQL = f"""
+SELECT job, topic, m."partition", m."offset", key, value, "timestamp",
+       CASE WHEN "timestamp" >= (SELECT max("timestamp") FROM order_messages) - INTERVAL 168 HOUR THEN 'topic' ELSE 'archive' END AS source
+FROM order_messages m JOIN ({CONSUMER_LAG_SQL}) l USING (topic, "partition")
+WHERE committed_offset IS NULL OR m."offset" >= committed_offset
+"""
+
+# Rejected messages of which every failing field has a clear meaning.
+REPAIRED_MESSAGES_SQL = rf"""
+WITH rejected AS (SELECT DISTINCT ON (key, value) *, TRY(decode(value)) AS body FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NOT NULL AND reason <> 'malformed'),
+fields AS (
+    SELECT *, json_type(body, '$.quantity') AS tq, json_extract_string(body, '$.quantity') AS vq,
+           json_type(body, '$.price') AS tp, json_extract_string(body, '$.price') AS vp,
+           json_type(body, '$.timestamp') AS tt, json_extract_string(body, '$.timestamp') AS vt FROM rejected),
+meant AS (
+    SELECT coalesce("orderId", TRY(decode(key))) AS o, "itemId" AS i,
+           coalesce(quantity, CASE WHEN tq = 'VARCHAR' AND regexp_full_match(vq, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(vq) AS INTEGER)
+                                   WHEN tq = 'DOUBLE' AND TRY_CAST(vq AS DOUBLE) % 1 = 0 THEN TRY_CAST(TRY_CAST(vq AS DOUBLE) AS INTEGER) END) AS q,
+           coalesce(price, CASE WHEN tp = 'VARCHAR' AND regexp_full_match(vp, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(vp) AS INTEGER)
+                                WHEN tp = 'DOUBLE' AND TRY_CAST(vp AS DOUBLE) % 1 = 0 THEN TRY_CAST(TRY_CAST(vp AS DOUBLE) AS INTEGER) END) AS p,
+           coalesce("timestamp", CASE WHEN tt IN ('BIGINT', 'UBIGINT') AND vt::HUGEINT BETWEEN 0 AND 253402300799999
+                                      THEN make_timestamp(vt::BIGINT * 1000) END) AS t,
+           tq, tp, tt FROM fields)
+SELECT (SELECT coalesce(max(id), 0) FROM stored_orders)
+       + row_number() OVER (ORDER BY t NULLS FIRST, o NULLS FIRST, i NULLS FIRST, q NULLS FIRST, p NULLS FIRST) AS id,
+       o AS "orderId", i AS "itemId", q AS quantity, p AS price, t AS "timestamp"
+FROM meant
+WHERE o IS NOT NULL AND i IS NOT NULL AND (q IS NOT NULL OR coalesce(tq, 'NULL') = 'NULL')
+  AND (p IS NOT NULL OR coalesce(tp, 'NULL') = 'NULL') AND (t IS NOT NULL OR coalesce(tt, 'NULL') = 'NULL')
+"""

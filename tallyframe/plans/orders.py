@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.time import SECOND_MICROS, floor_utc
 from tallyframe.operators import orders as O
 from tallyframe.operators.baskets import companions
+from tallyframe.operators.forecast import hourly_forecast
 from tallyframe.operators.ids import dense_ids
 from tallyframe.operators.messages import decode_orders, encode_orders, good_orders, body_digest
 from tallyframe.operators.reconcile import multiset_diff
@@ -162,6 +165,11 @@ def item_id_variants(spark: SparkSession, base: str) -> DataFrame:
     return O.item_id_variants(batch.unionByName(stream).unionByName(stored))
 
 
+def item_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Expected order lines per item and hour of the three days after the export period."""
+    return hourly_forecast(_valid(spark, base), *[datetime.fromisoformat(t) for t in EXPORT_PERIOD])
+
+
 def item_companions(spark: SparkSession, base: str) -> DataFrame:
     """For every item, the five items found on most orders with it, over stored and exported orders."""
     stored = table(spark, base, "stored_orders").select("orderId", "itemId")
