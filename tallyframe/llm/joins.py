@@ -15,7 +15,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, *on: str) -> DataFrame:
+def join_totals(rows: DataFrame, totals: DataFrame, *on: str, how: str = "inner") -> DataFrame:
     """Join rows to an aggregation by its keys, such that adaptive execution can split the rows of a hot key.
 
     It splits a key only where both sides are shuffled for the join alone, and an
@@ -23,4 +23,4 @@ def join_totals(rows: DataFrame, totals: DataFrame, *on: str) -> DataFrame:
     which is always 0, makes Spark shuffle the totals again.
     """
     zero = F.pmod(F.xxhash64(*on), F.lit(1))
-    return rows.withColumn("_zero", zero).join(totals.withColumn("_zero", zero), [*on, "_zero"]).drop("_zero")
+    return rows.withColumn("_zero", zero).join(totals.withColumn("_zero", zero), [*on, "_zero"], how).drop("_zero")
