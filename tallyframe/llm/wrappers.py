@@ -311,7 +311,9 @@ def templates(pages: DataFrame) -> DataFrame:
 def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: ``id, url, text``, an empty one for a null, an empty page, or one without main text.
 
-    Pages without a URL share a host of their own.
+    Pages without a URL share a host of their own.  Hosts with fewer than
+    ``LEAST_PAGES`` different pages have no template: what two or three pages share
+    may as well be one article stored under several addresses.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), _host(F.col(url_col)).alias("host"))
     # Written first, the templates have a known size: small ones are broadcast, and the pages stay where they are.
