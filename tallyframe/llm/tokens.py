@@ -50,6 +50,13 @@ def _byte_letters() -> dict[int, int]:
 
 
 _LETTERS = _byte_letters()
+
+
+def byte_letters(text: str) -> str:
+    """A text as byte-level vocabularies write it, a letter for each byte."""
+    return text.encode().decode("latin-1").translate(_LETTERS)
+
+
 #: A word of ASCII or Latin-1 letters, then marks that form a token run of their own.
 _PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:;=-@[-`{-~]*)")
 

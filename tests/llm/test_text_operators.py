@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tallyframe.llm.licenses import known_texts
 from tallyframe.llm.packing import pack, plan
 from tallyframe.llm.personal import mask, personal_data, spans, without_personal_data
-from tallyframe.llm.prefixes import PrefixTable, prefix_table, token_counts
+from tallyframe.llm.prefixes import EveryPrefix, PrefixTable, prefix_counts, prefix_table, token_counts
 from tallyframe.llm.quality import LEVEL, measure, quality
 from tallyframe.llm.tokens import tokenizer_path
 
@@ -50,6 +50,31 @@ def test_longest_prefix_of_text_without_spaces(name):
     assert 1000 < PrefixTable("a" * 1_000_000, path).longest(1000) < 100_000
 
 
+def test_every_prefix_is_counted_without_encoding_it():
+    path = tokenizer_path(TOKENIZERS[0])
+    library, known = Tokenizer.from_file(path), EveryPrefix(path)
+    rng = np.random.default_rng(6)
+    parts = ["the", " ", "  ", "\n", "\n\n", "\t", "\xa0", "\x85", "\x1c", "\u3000", "don't", "we'll", "'re", "'", "'l", "ve", "<|endoftext|>", "<|endof",
+             "é", "e\u0301", "日本", "🙂", "123", "!!", "======", "Über", ".", "internationalization"]
+    for _ in range(1500):
+        text = "".join(rng.choice(parts, rng.integers(0, 14)))
+        want = [len(library.encode(text[:n], add_special_tokens=False).ids) for n in range(len(text) + 1)]
+        assert known.counts(text).tolist() == want, text
+    assert known.counts("a" * 1_000_000)[-1] == len(library.encode("a" * 1_000_000).ids)
+    with pytest.raises(ValueError, match="rewrites"):
+        EveryPrefix(tokenizer_path(TOKENIZERS[1]))
+
+
+def test_stored_counts_answer_for_any_prefix(texts):
+    path = tokenizer_path(TOKENIZERS[0])
+    library = Tokenizer.from_file(path)
+    stored = texts(*ODD, None).select("text", prefix_counts("text", path).alias("counts"))
+    cut = stored.selectExpr("substring(text, 1, 7) AS start", "element_at(counts, least(8, size(counts))) AS tokens", "counts[0] AS none")
+    for row in cut.collect():
+        assert row.none == 0
+        assert row.start is None or row.tokens == len(library.encode(row.start, add_special_tokens=False).ids)
+
+
 def test_token_counts_of_a_table(texts):
     path = tokenizer_path(TOKENIZERS[0])
     library = Tokenizer.from_file(path)
