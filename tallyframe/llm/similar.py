@@ -8,18 +8,16 @@ the documents found often enough there are looked up in its longest lists.
 What makes blocks small:
 
 * Documents with equal shingle sets count as one.
-* A sample of each set, all shingles whose hash lies below a bound that follows
-  the set's size, shows how many documents share each sampled shingle.  Similar
-  documents share most of their samples.  A document whose sampled shingles are
-  mostly its own is linked with nothing, however common the rest of it is.
-* The others meet in a block if they share one of their rarest sampled shingles,
+* Of each set, only the shingles with the least hashes are looked at first, about
+  a third.  The others are too few to hold all that two similar documents
+  have in common, so a known number of the first are common to both.  A document
+  that shares fewer of them with any others is linked with nothing.
+* The others meet in a block if they share one of the rarest of these shingles,
   directly or through others.  Documents that only have passages in common can
   form long chains of that kind.  Where a block grows too large, its documents
   meet once for each rare shingle instead, if that leaves fewer to compare.
 
-Sets under 64 shingles are sampled whole, so no link is lost there.  In larger
-ones a link is lost only if a sample strays six standard deviations.  With
-``sample=None`` all sets are taken whole, at the price of larger shuffles.
+None of these steps loses a link.
 """
 
 from __future__ import annotations
@@ -38,7 +36,7 @@ from tallyframe.llm.words import Words, strings
 SHINGLE = 5
 #: Per cent of the union that two linked documents share.
 SIMILAR = 80
-#: A sample holds about this many shingles to twice as many.
+#: Similar documents have at least this many of the shingles looked at first in common, or all that they share if those are fewer.
 SAMPLE = 32
 #: Shingles in a block's half; larger blocks are taken apart and compared half by half.
 BLOCK = 1_000_000
@@ -52,9 +50,15 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(words.hashes(min(SHINGLE, len(words)))) if len(words) else np.zeros(0, dtype=np.uint64)
 
 
-def _level(size: int, sample: int | None) -> int:
-    """How many times the hash range is halved to sample a set of a size."""
-    return max(0, (int(size) // sample).bit_length() - 1) if sample else 0
+def _left_out(size: int, sample: int | None) -> int:
+    """How many of a set's shingles, those with the greatest hashes, the search for candidates can do without.
+
+    Similar documents share at least ``common`` shingles, by the size of the larger
+    one.  It leaves out no fewer than the other, so the rest of that number is among
+    the first of both.
+    """
+    common = -(-SIMILAR * size // 100)
+    return 0 if sample is None else common - min(common, max(sample, common // 6))
 
 
 def _describe(texts: pa.Array, size: int | None) -> pa.Array:
@@ -64,17 +68,10 @@ def _describe(texts: pa.Array, size: int | None) -> pa.Array:
         sizes.append(len(found))
         with np.errstate(over="ignore"):
             keys.append((int(found.sum(dtype=np.uint64)), int((found * (found >> np.uint64(31) | np.uint64(1))).sum(dtype=np.uint64))))
-        # A partner may be a quarter larger and sampled more thinly.
-        levels = {_level(len(found), size), _level(len(found) * 100 // SIMILAR, size)} if len(found) else set()
-        sample = []
-        for level in levels:
-            tokens = found[: np.searchsorted(found, np.uint64((1 << 64 - level) - 1), side="right")]
-            share = SIMILAR / 100 * len(tokens)
-            least = share if not level else share - 6 * np.sqrt(share * (1 - SIMILAR / 100))
-            sample.append({"level": level, "tokens": tokens.view(np.int64), "spare": len(tokens) - max(1, int(np.ceil(least)))})
-        samples.append(sample)
+        level = _left_out(len(found), size)
+        samples.append([{"level": level, "tokens": found[: len(found) - level].view(np.int64)}] if len(found) else [])
     key = np.array(keys, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-    sample_type = pa.list_(pa.struct([("level", pa.int32()), ("tokens", pa.list_(pa.int64())), ("spare", pa.int32())]))
+    sample_type = pa.list_(pa.struct([("level", pa.int32()), ("tokens", pa.list_(pa.int64()))]))
     return pa.StructArray.from_arrays(
         [pa.array(sizes, pa.int64()), pa.array(key[:, 0]), pa.array(key[:, 1]), pa.array(samples, sample_type)],
         names=["n_shingles", "key1", "key2", "samples"],
@@ -82,7 +79,7 @@ def _describe(texts: pa.Array, size: int | None) -> pa.Array:
 
 
 def _described(text: Column, sample: int | None) -> Column:
-    fields = "n_shingles long, key1 long, key2 long, samples array<struct<level int, tokens array<long>, spare int>>"
+    fields = "n_shingles long, key1 long, key2 long, samples array<struct<level int, tokens array<long>>>"
 
     @F.arrow_udf(fields)
     def describe(texts: pa.Array) -> pa.Array:
@@ -92,33 +89,34 @@ def _described(text: Column, sample: int | None) -> Column:
 
 
 def _rare_shingles(sets: DataFrame) -> DataFrame:
-    """Rows ``doc, level, token``: sampled shingles by which documents that may be similar meet, from rows ``doc, samples``.
+    """Rows ``doc, token``: shingles by which documents that may be similar meet, from rows ``doc, n_shingles, samples``.
 
-    Each document keeps the rarest shared shingles of its sample, as many as a
-    similar document can't all lack.
+    Similar documents have ``common`` shingles of their samples in common, or more.
+    So each can do without its most frequent ones, up to one fewer than that, and
+    both keep the rarest that they share.
     """
-    tokens = sets.select("doc", F.explode("samples").alias("s")).select(
-        "doc", "s.level", "s.spare", F.size("s.tokens").alias("size"), F.explode("s.tokens").alias("token")
-    )
-    shared = tokens.groupBy("level", "token").agg(F.count("*").alias("docs")).filter("docs > 1")
-    ranked = F.sort_array(F.collect_list(F.struct("docs", "token")))
-    # Shingles that no other document has come first in the order by rarity.
-    keep = F.col("spare") + 1 - (F.col("size") - F.size("ranked"))
+    tokens = sets.select("doc", F.explode("samples.tokens").alias("tokens")).select("doc", F.explode("tokens").alias("token"))
+    common = F.min(F.expr(f"int(n_shingles - n_shingles * {100 - SIMILAR} div 100 - level)")).alias("common")
+    least = sets.select("doc", "n_shingles", F.explode("samples.level").alias("level")).groupBy("doc").agg(common)
+    shared = tokens.groupBy("token").agg(F.count("*").alias("docs")).filter("docs > 1")
+    ranked = F.sort_array(F.collect_list(F.struct("docs", "token"))).alias("ranked")
+    keep = F.size("ranked") - F.col("common") + 1
     kept = (
-        join_totals(tokens, shared, "level", "token")
-        .groupBy("doc", "level", "spare", "size")
-        .agg(ranked.alias("ranked"))
+        join_totals(tokens, shared, "token")
+        .groupBy("doc")
+        .agg(ranked)
+        .join(least, "doc")
         .filter(keep > 0)
-        .select("doc", "level", F.explode(F.slice("ranked", F.lit(1), keep)).alias("t"))
-        .select("doc", "level", "t.token")
+        .select("doc", F.explode(F.slice("ranked", F.lit(1), keep)).alias("t"))
+        .select("doc", "t.token")
     )
     return written(kept, "shared-shingles")
 
 
 def _stars(rare: DataFrame) -> DataFrame:
     """Edges ``a, b`` between each document and the least one with each of its rare shingles."""
-    first = rare.groupBy("level", "token").agg(F.min("doc").alias("first"))
-    return join_totals(rare, first, "level", "token").filter("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
+    first = rare.groupBy("token").agg(F.min("doc").alias("first"))
+    return join_totals(rare, first, "token").filter("doc <> first").select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()
 
 
 def blocks(members: DataFrame, rare: DataFrame) -> DataFrame:
@@ -134,7 +132,7 @@ def blocks(members: DataFrame, rare: DataFrame) -> DataFrame:
     if sizes.isEmpty():
         return together.drop("component")
     crowded = rare.join(members.join(sizes, "component"), "doc")
-    crowded = written(crowded.withColumn("block", F.xxhash64("component", "level", "token")).drop("level", "token"), "crowded-documents")
+    crowded = written(crowded.withColumn("block", F.xxhash64("component", "token")).drop("token"), "crowded-documents")
     groups = written(crowded.groupBy("block", "component", "size").agg(total.alias("met"), F.count("*").alias("docs")).filter("docs > 1"), "shingle-groups")
     apart = groups.groupBy("component", "size").agg(F.sum(F.col("met") * F.col("met")).alias("work")).filter("work < size * size")
     apart = written(apart.select("component"), "blocks-apart")
@@ -202,8 +200,9 @@ def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int | None = SAMPLE) -> DataFrame:
     """Group documents that are linked directly or through others: ``id, n_shingles, component_id`` for every row.
 
-    Candidates are found by ``sample`` shingles of a document to twice as many, or
-    by all of them if it is None, which can lose no link.
+    Candidates are found by a part of each document's shingles, in which similar ones
+    share ``sample`` or more, or by all of them if it is None.  Neither loses a link:
+    a larger part costs larger shuffles and tells common passages better from copies.
 
     A component is named by its least id.  Texts without words are linked with
     nothing and name themselves.  Rows that repeat an id or a text keep a row each;
@@ -213,10 +212,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     described = written(texts.select("doc", _described(F.col("text"), sample).alias("s")).select("doc", "s.*"), "shingle-sets")
     equals = described.filter("n_shingles > 0").groupBy("key1", "key2").agg(F.min("doc").alias("first"))
     rows = join_totals(described.select("doc", "n_shingles", "key1", "key2"), equals, "key1", "key2", how="left")
-    firsts = equals.filter("first is not null").select(F.col("first").alias("doc"), "key1", "key2")
+    # Copies are few in most tables; to leave them out, the samples of all others need no shuffle then.
+    copies = written(rows.filter("doc <> first").select("doc", "key1", "key2").distinct(), "copies")
 
-    different = described.join(firsts, ["doc", "key1", "key2"])
-    rare = _rare_shingles(different.select("doc", "samples"))
+    different = described.filter("doc is not null and n_shingles > 0").join(copies, ["doc", "key1", "key2"], "left_anti")
+    rare = _rare_shingles(different.select("doc", "n_shingles", "samples"))
     members = components(_stars(rare)).join(different.select("doc", "n_shingles"), F.col("doc") == F.col("node"))
     members = blocks(members.select("doc", "n_shingles", "component"), rare)
     halves = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("halves"))

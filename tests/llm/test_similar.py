@@ -6,6 +6,7 @@ import re
 from tallyframe.llm import similar
 from tallyframe.llm.components import components
 from tallyframe.llm.similar import similar_documents
+from tallyframe.llm.words import Words
 
 
 def _plain_groups(texts):
@@ -53,6 +54,18 @@ def test_whole_sets_can_be_taken_in_place_of_samples(texts):
     assert sorted(map(tuple, similar_documents(texts(*rows), sample=None).collect())) == _plain_groups(rows)
 
 
+def test_links_hold_wherever_two_texts_differ(texts):
+    # Every difference falls on the shingles with the least hashes, those that are looked at first.
+    rng = random.Random(9)
+    words = ["".join(rng.choice("aeioustrnl") for _ in range(7)) for _ in range(2000)]
+    edited = list(words)
+    for place in Words(" ".join(words)).hashes(5).argsort()[:38]:
+        edited[place + 2] = f"new{place}"
+    rows = [" ".join(words), " ".join(edited)]
+    assert _plain_groups(rows)[1][2] == 0
+    assert sorted(map(tuple, similar_documents(texts(*rows)).collect())) == _plain_groups(rows)
+
+
 def test_large_blocks_are_compared_half_by_half(texts, monkeypatch):
     monkeypatch.setattr(similar, "BLOCK", 300)
     rows = _texts()[60:100]
