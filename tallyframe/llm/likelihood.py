@@ -3,7 +3,9 @@
 1. Every word of every document is counted.  The counts stay a distributed table,
    which grows with the corpus.
 2. The most frequent words are the network's vocabulary; others are told apart by
-   groups of endings.  It is trained on stretches of a random sample of documents.
+   groups of endings.  It starts from stretches of a random sample of documents.
+   Then every task trains a copy on all words of its documents, and the mean of
+   the copies' weights, by words, is the network.
 3. Each word is hidden in turn and predicted from three words on either side.  A
    word outside the vocabulary has the probability of its group, by the network,
    times its share of the group, by the counts.
@@ -13,7 +15,9 @@ A document's score is the sum of the logarithms.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import copy
+import itertools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,7 @@ FREQUENT, GROUPS = 3999, 96
 EDGE = FREQUENT + GROUPS
 #: Words on either side that a prediction sees.
 SIDE = 3
-#: Documents that the network is trained on, give or take a few, and the most characters of each.
+#: Documents that the network's training starts with, give or take a few, and the most characters of each.
 SAMPLE, STRETCH = 3000, 2000
 #: Words are predicted in two steps: one of CLASSES classes, then one of its members.
 CLASSES = 64
@@ -122,40 +126,70 @@ class Network:
 
     def train(self, texts: list[np.ndarray], steps: int = 400, batch: int = 4096, rate: float = 0.01) -> None:
         """Fit the network to the words of some texts with Adam, on random batches of them."""
-        joined, rng, p = _joined(texts), np.random.default_rng(1), self.p
+        joined, rng = _joined(texts), np.random.default_rng(1)
         places = np.flatnonzero(joined != EDGE)
-        mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
+        moments = self._moments()
         for step in range(1, steps + 1) if len(places) else ():
-            at = rng.choice(places, batch)
-            near, own = contexts(joined, at), joined[at]
-            classes, members = own // self.members, own % self.members
-            inputs, layer = self._hidden(near)
-            error = np.exp(_log_softmax(layer @ p["class"] + p["class_bias"]))
-            error[np.arange(batch), classes] -= 1
-            g = {"class": layer.T @ error, "class_bias": error.sum(axis=0), "member": np.zeros_like(p["member"]), "member_bias": np.zeros_like(p["member_bias"])}
-            back = error @ p["class"].T
-            for c, some in self._by_class(classes):
-                inside = np.exp(_log_softmax(layer[some] @ p["member"][c] + p["member_bias"][c]))
-                inside[np.arange(len(some)), members[some]] -= 1
-                g["member"][c], g["member_bias"][c] = layer[some].T @ inside, inside.sum(axis=0)
-                back[some] += inside @ p["member"][c].T
-            back *= 1 - layer**2
-            g |= {"in": inputs.T @ back, "hidden_bias": back.sum(axis=0), "embed": np.zeros_like(p["embed"])}
-            np.add.at(g["embed"], near.ravel(), (back @ p["in"].T).reshape(near.size, -1))
-            pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
-            for k in p:
-                slope = g[k] / batch
-                mean[k] += 0.1 * (slope - mean[k])
-                square[k] += 0.01 * (slope**2 - square[k])
-                p[k] -= pace * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
+            self._step(joined, rng.choice(places, batch), moments, step, rate * min(1.0, 2 * (1 - step / (steps + 1))))
+
+    def refine(self, texts: Iterable[np.ndarray], batch: int = 4096, rate: float = 0.003) -> int:
+        """Go on training with every word of some texts once, in batches as they come; returns how many words there were."""
+        moments, step, words, waiting, size = self._moments(), 0, 0, [], 0
+        for text in itertools.chain(texts, [None]):
+            if text is not None:
+                waiting.append(text)
+                size += len(text)
+            if size >= batch or text is None and size:
+                joined = _joined(waiting)
+                places = np.flatnonzero(joined != EDGE)
+                for at in np.array_split(places, -(-size // batch)):
+                    step += 1
+                    self._step(joined, at, moments, step, rate * min(1.0, len(at) / batch))
+                words, waiting, size = words + size, [], 0
+        return words
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def set_weights(self, weights: np.ndarray) -> None:
+        ends = np.cumsum([v.size for v in self.p.values()])
+        parts = np.split(weights.astype(np.float32), ends[:-1])
+        self.p = {k: part.reshape(v.shape) for (k, v), part in zip(self.p.items(), parts, strict=True)}
+
+    def _moments(self) -> tuple[dict, dict]:
+        return tuple({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
+
+    def _step(self, joined: np.ndarray, at: np.ndarray, moments: tuple[dict, dict], step: int, pace: float) -> None:
+        """One step of Adam on the words at some places."""
+        p, batch, (mean, square) = self.p, len(at), moments
+        near, own = contexts(joined, at), joined[at]
+        classes, members = own // self.members, own % self.members
+        inputs, layer = self._hidden(near)
+        error = np.exp(_log_softmax(layer @ p["class"] + p["class_bias"]))
+        error[np.arange(batch), classes] -= 1
+        g = {"class": layer.T @ error, "class_bias": error.sum(axis=0), "member": np.zeros_like(p["member"]), "member_bias": np.zeros_like(p["member_bias"])}
+        back = error @ p["class"].T
+        for c, some in self._by_class(classes):
+            inside = np.exp(_log_softmax(layer[some] @ p["member"][c] + p["member_bias"][c]))
+            inside[np.arange(len(some)), members[some]] -= 1
+            g["member"][c], g["member_bias"][c] = layer[some].T @ inside, inside.sum(axis=0)
+            back[some] += inside @ p["member"][c].T
+        back *= 1 - layer**2
+        g |= {"in": inputs.T @ back, "hidden_bias": back.sum(axis=0), "embed": np.zeros_like(p["embed"])}
+        np.add.at(g["embed"], near.ravel(), (back @ p["in"].T).reshape(near.size, -1))
+        for k in p:
+            slope = g[k] / batch
+            mean[k] += 0.1 * (slope - mean[k])
+            square[k] += 0.01 * (slope**2 - square[k])
+            p[k] -= pace * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
 
 
 def document_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document: ``id, n_words, log_likelihood, mean_log_probability`` (null without words).
 
-    Rows that repeat count as often as they come.  About ``SAMPLE`` documents,
-    chosen by a hash of id and text, train the network; the counts of words and the
-    scores cover all of every text.
+    Rows that repeat count as often as they come.  The network, the counts of
+    words and the scores cover all of every text; about ``SAMPLE`` documents, chosen
+    by a hash of id and text, only give the training its start.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     counted = docs.select(text.alias("text")).mapInArrow(_count_words, "word long, ending int, times long")
@@ -178,6 +212,19 @@ def document_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     share = int(min(1.0, SAMPLE / max(1, docs.count())) * (1 << 62))
     sample = docs.filter(F.shiftrightunsigned(chosen, 2) <= share).select(F.substring(text, start, F.lit(STRETCH)).alias("text"))
     network.train([vocabulary.numbers(r.text)[0] for r in sample.limit(2 * SAMPLE).collect()])
+
+    def refined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = copy.deepcopy(network)
+        words = own.refine(vocabulary.numbers(text)[0] for batch in batches for text in strings(batch.column(0)))
+        if words:
+            yield pa.RecordBatch.from_arrays([pa.array([own.weights()]), pa.array([words])], names=["weights", "words"])
+
+    copies = docs.select(text.alias("text")).mapInArrow(refined, "weights array<float>, words long")
+    weight = (F.sum(F.col("col") * F.col("words")) / F.sum("words")).alias("weight")
+    mean = written(copies.select("words", F.posexplode("weights")).groupBy("pos").agg(weight), "network-weights")
+    weights = mean.orderBy("pos").select("weight").toArrow().column(0).to_numpy()
+    if len(weights):
+        network.set_weights(weights)
     groups = np.log(np.maximum(counts[FREQUENT:], 1))
 
     def rows(texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[dict]:

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from tallyframe.llm import likelihood
 from tallyframe.llm.likelihood import EDGE, Network, contexts, document_scores
 
 
@@ -64,6 +65,15 @@ def test_held_out_text_scores_above_its_shuffled_words(texts):
     assert document_scores(texts("a").limit(0)).count() == 0
 
 
+def test_documents_outside_the_sample_train_the_network(texts, monkeypatch):
+    monkeypatch.setattr(likelihood, "SAMPLE", 0)
+    rng = random.Random(8)
+    real = _sentences(rng, 50)
+    mixed = " ".join(rng.sample(real.split(), len(real.split())))
+    got = document_scores(texts(*(_sentences(rng, 2000) for _ in range(60)), real, mixed)).orderBy("doc_id").collect()
+    assert got[60].mean_log_probability > got[61].mean_log_probability + 0.3
+
+
 def test_words_outside_the_vocabulary_share_their_group(texts):
     # More different words than the vocabulary holds; of two rare ones with the same ending, the commoner is likelier.
     common = " ".join(f"w{i}x{i}" for i in range(5000))
