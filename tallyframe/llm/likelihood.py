@@ -36,8 +36,8 @@ SIDE = 3
 SAMPLE, STRETCH = 3000, 2000
 #: Words are predicted in two steps: one of CLASSES classes, then one of its members.
 CLASSES = 64
-#: Words predicted at a time, which bounds the memory of long texts.
-AT_ONCE = 20_000
+#: Words of short texts that are put together for scoring, and words predicted at a time, few enough for the processor's cache.
+TOGETHER, AT_ONCE = 20_000, 4000
 
 
 def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +71,11 @@ class Vocabulary:
         return np.where(self._sorted[at] == hashes, self._order[at], FREQUENT + groups), hashes
 
 
+def _unpacked(column: pa.Array) -> Iterator[np.ndarray]:
+    """The numbers of each text's words, from the bytes they are stored as."""
+    return (np.frombuffer(numbers.as_buffer(), np.int16).astype(np.int64) for numbers in column)
+
+
 def _joined(texts: list[np.ndarray]) -> np.ndarray:
     """Texts one after another, with SIDE times EDGE around each."""
     edge = np.full(SIDE, EDGE)
@@ -82,9 +87,28 @@ def contexts(joined: np.ndarray, at: np.ndarray) -> np.ndarray:
     return joined[at[:, None] + np.delete(np.arange(-SIDE, SIDE + 1), SIDE)]
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def _exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace logits by their exponentials, up to a factor for each row; returns the sum of each row and the logarithm of the true sum."""
+    greatest = logits.max(initial=0)
+    # One factor for all rows is found faster, but rows of far smaller logits would vanish.
+    if greatest - logits.min(initial=0) > 80:
+        greatest = logits.max(axis=1, keepdims=True)
+    logits -= greatest
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], logits.dtype)
+    return total, np.log(total) + np.ravel(greatest)
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    """Turn each row of logits into probabilities, in place."""
+    logits /= _exponentials(logits)[0][:, None]
+    return logits
+
+
+def _add_rows(target: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the row of ``target`` that its number names; numbers may repeat."""
+    width = target.shape[1]
+    np.add.at(target.ravel(), (numbers[:, None] * width + np.arange(width)).ravel(), rows.ravel())
 
 
 class Network:
@@ -99,29 +123,39 @@ class Network:
         self.p["class_bias"] = np.log(np.exp(start).sum(axis=1)).astype(np.float32)
         self.members = members
 
-    def _hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs = self.p["embed"][around].reshape(len(around), -1)
-        return inputs, np.tanh(inputs @ self.p["in"] + self.p["hidden_bias"])
+    def _by_class(self, own: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """An order of some words that puts those of a class together, and where each class then lies."""
+        classes = (own // self.members).astype(np.uint8)
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(classes, minlength=CLASSES))]).tolist()
+        return np.argsort(classes, kind="stable"), [(c, slice(*bounds[c : c + 2])) for c in range(CLASSES) if bounds[c] < bounds[c + 1]]
 
-    def _by_class(self, classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-        return ((c, order[bounds[c] : bounds[c + 1]]) for c in range(CLASSES) if bounds[c] < bounds[c + 1])
+    def _member_logits(self, layer: np.ndarray, runs: list[tuple[int, slice]]) -> np.ndarray:
+        """Logits of the members of each word's own class, for words in the order of ``_by_class``."""
+        inside = np.empty((len(layer), self.members), np.float32)
+        for c, rows in runs:
+            np.matmul(layer[rows], self.p["member"][c], out=inside[rows])
+            inside[rows] += self.p["member_bias"][c]
+        return inside
 
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log-probability of each word of some texts, one after another, between the words around it."""
         joined = _joined(texts)
         places = np.flatnonzero(joined != EDGE)
         found = np.zeros(len(places), np.float32)
+        # What each word adds to the hidden layer from each of the places around.
+        parts = [self.p["embed"] @ part for part in np.split(self.p["in"], 2 * SIDE)] if len(places) else []
         for start in range(0, len(places), AT_ONCE):
             at = places[start : start + AT_ONCE]
-            own, layer = joined[at], self._hidden(contexts(joined, at))[1]
-            classes, members = own // self.members, own % self.members
-            logs = _log_softmax(layer @ self.p["class"] + self.p["class_bias"])[np.arange(len(own)), classes]
-            for c, rows in self._by_class(classes):
-                inside = _log_softmax(layer[rows] @ self.p["member"][c] + self.p["member_bias"][c])
-                logs[rows] += inside[np.arange(len(rows)), members[rows]]
-            found[start : start + AT_ONCE] = logs
+            order, runs = self._by_class(joined[at])
+            at = at[order]
+            own, near, every = joined[at], contexts(joined, at), np.arange(len(at))
+            layer = np.tanh(sum((part.take(near[:, k], axis=0) for k, part in enumerate(parts)), self.p["hidden_bias"]))
+            logs = np.zeros(len(at), np.float32)
+            outer = layer @ self.p["class"] + self.p["class_bias"]
+            for logits, picked in ((outer, own // self.members), (self._member_logits(layer, runs), own % self.members)):
+                logs += logits[every, picked]
+                logs -= _exponentials(logits)[1]
+            found[start + order] = logs
         return found
 
     def train(self, texts: list[np.ndarray], steps: int = 400, batch: int = 4096, rate: float = 0.01) -> None:
@@ -144,7 +178,7 @@ class Network:
                 places = np.flatnonzero(joined != EDGE)
                 for at in np.array_split(places, -(-size // batch)):
                     step += 1
-                    self._step(joined, at, moments, step, rate * min(1.0, len(at) / batch))
+                    self._step(joined, at, moments, step, rate * min(1.0, len(at) / batch), in_a_row=True)
                 words, waiting, size = words + size, [], 0
         return words
 
@@ -152,36 +186,77 @@ class Network:
         return np.concatenate([v.ravel() for v in self.p.values()])
 
     def set_weights(self, weights: np.ndarray) -> None:
-        ends = np.cumsum([v.size for v in self.p.values()])
-        parts = np.split(weights.astype(np.float32), ends[:-1])
-        self.p = {k: part.reshape(v.shape) for (k, v), part in zip(self.p.items(), parts, strict=True)}
-
-    def _moments(self) -> tuple[dict, dict]:
-        return tuple({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-
-    def _step(self, joined: np.ndarray, at: np.ndarray, moments: tuple[dict, dict], step: int, pace: float) -> None:
-        """One step of Adam on the words at some places."""
-        p, batch, (mean, square) = self.p, len(at), moments
-        near, own = contexts(joined, at), joined[at]
-        classes, members = own // self.members, own % self.members
-        inputs, layer = self._hidden(near)
-        error = np.exp(_log_softmax(layer @ p["class"] + p["class_bias"]))
-        error[np.arange(batch), classes] -= 1
-        g = {"class": layer.T @ error, "class_bias": error.sum(axis=0), "member": np.zeros_like(p["member"]), "member_bias": np.zeros_like(p["member_bias"])}
+        self.p = self._parts(weights.astype(np.float32))
+
+    def _parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of one long array in the shapes of the weights."""
+        parts = np.split(flat, np.cumsum([v.size for v in self.p.values()])[:-1])
+        return {k: part.reshape(v.shape) for (k, v), part in zip(self.p.items(), parts, strict=True)}
+
+    def _moments(self) -> np.ndarray:
+        """The weights, which the network then shares, their mean slopes and squares, and room for two more such rows."""
+        rows = np.zeros((5, sum(v.size for v in self.p.values())), np.float32)
+        rows[0] = self.weights()
+        self.p = self._parts(rows[0])
+        # Once a block of this size was freed, the allocator keeps smaller ones for reuse; fresh memory for each step costs a quarter more.
+        np.empty(1 << 24, np.uint8)
+        return rows
+
+    def _step(self, joined: np.ndarray, at: np.ndarray, moments: np.ndarray, step: int, pace: float, in_a_row: bool = False) -> None:
+        """One step of Adam on the words at some places, which are all different if they are ``in_a_row``."""
+        p, batch, (weights, mean, square, slopes, room) = self.p, len(at), moments
+        slopes.fill(0)
+        g = self._parts(slopes)
+        order, runs = self._by_class(joined[at])
+        at = at[order]
+        near, own, every = contexts(joined, at), joined[at], np.arange(batch)
+        inputs = p["embed"].take(near, axis=0).reshape(batch, -1)
+        layer = np.tanh(inputs @ p["in"] + p["hidden_bias"])
+        error = _softmax(layer @ p["class"] + p["class_bias"])
+        error[every, own // self.members] -= 1
+        inside = _softmax(self._member_logits(layer, runs))
+        inside[every, own % self.members] -= 1
+        ones = np.ones(batch, np.float32)
+        np.matmul(layer.T, error, out=g["class"])
+        np.matmul(ones, error, out=g["class_bias"])
         back = error @ p["class"].T
-        for c, some in self._by_class(classes):
-            inside = np.exp(_log_softmax(layer[some] @ p["member"][c] + p["member_bias"][c]))
-            inside[np.arange(len(some)), members[some]] -= 1
-            g["member"][c], g["member_bias"][c] = layer[some].T @ inside, inside.sum(axis=0)
-            back[some] += inside @ p["member"][c].T
+        for c, rows in runs:
+            np.matmul(layer[rows].T, inside[rows], out=g["member"][c])
+            np.matmul(ones[rows], inside[rows], out=g["member_bias"][c])
+            back[rows] += inside[rows] @ p["member"][c].T
         back *= 1 - layer**2
-        g |= {"in": inputs.T @ back, "hidden_bias": back.sum(axis=0), "embed": np.zeros_like(p["embed"])}
-        np.add.at(g["embed"], near.ravel(), (back @ p["in"].T).reshape(near.size, -1))
-        for k in p:
-            slope = g[k] / batch
-            mean[k] += 0.1 * (slope - mean[k])
-            square[k] += 0.01 * (slope**2 - square[k])
-            p[k] -= pace * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
+        np.matmul(inputs.T, back, out=g["in"])
+        np.matmul(ones, back, out=g["hidden_bias"])
+        if in_a_row:
+            _add_rows(g["embed"], *self._slopes_by_place(joined, at, back))
+        else:
+            _add_rows(g["embed"], near.ravel(), (back @ p["in"].T).reshape(near.size, -1))
+        slopes /= batch
+        mean *= 0.9
+        mean += np.multiply(slopes, 0.1, out=room)
+        slopes *= slopes
+        square *= 0.99
+        square += np.multiply(slopes, 0.01, out=room)
+        np.sqrt(square, out=room)
+        room *= (1 - 0.99**step) ** -0.5
+        room += 1e-6
+        np.divide(mean, room, out=room)
+        room *= pace / (1 - 0.9**step)
+        weights -= room
+
+    def _slopes_by_place(self, joined: np.ndarray, at: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words around a run of different places, and the slopes of their embeddings.
+
+        A word is seen from 2 * SIDE places, whose shares are summed here first.
+        """
+        first, last = at.min() - SIDE, at.max() + SIDE + 1
+        spread = np.zeros((last - first + 2 * SIDE, back.shape[1]), np.float32)
+        spread[at - first + SIDE] = back
+        shares = np.split(spread @ self.p["in"].T, 2 * SIDE, axis=1)
+        seen = np.zeros((last - first, shares[0].shape[1]), np.float32)
+        for share, shift in zip(shares, np.delete(np.arange(-SIDE, SIDE + 1), SIDE), strict=True):
+            seen += share[SIDE - shift : SIDE - shift + len(seen)]
+        return joined[first:last], seen
 
 
 def document_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,13 +288,22 @@ def document_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sample = docs.filter(F.shiftrightunsigned(chosen, 2) <= share).select(F.substring(text, start, F.lit(STRETCH)).alias("text"))
     network.train([vocabulary.numbers(r.text)[0] for r in sample.limit(2 * SAMPLE).collect()])
 
+    @F.arrow_udf("numbers binary, rare array<long>")
+    def number(texts: pa.Array) -> pa.Array:
+        found = (vocabulary.numbers(text) for text in strings(texts))
+        rows = [{"numbers": numbers.astype(np.int16).tobytes(), "rare": hashes[numbers >= FREQUENT]} for numbers, hashes in found]
+        return pa.array(rows, pa.struct([("numbers", pa.binary()), ("rare", pa.list_(pa.int64()))]))
+
+    numbered = docs.select(F.col(id_col).alias("id"), number(text).alias("w")).select("id", "w.*", F.monotonically_increasing_id().alias("row"))
+    numbered = written(numbered, "numbered-words")
+
     def refined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = copy.deepcopy(network)
-        words = own.refine(vocabulary.numbers(text)[0] for batch in batches for text in strings(batch.column(0)))
+        words = own.refine(numbers for batch in batches for numbers in _unpacked(batch.column(0)))
         if words:
             yield pa.RecordBatch.from_arrays([pa.array([own.weights()]), pa.array([words])], names=["weights", "words"])
 
-    copies = docs.select(text.alias("text")).mapInArrow(refined, "weights array<float>, words long")
+    copies = numbered.select("numbers").mapInArrow(refined, "weights array<float>, words long")
     weight = (F.sum(F.col("col") * F.col("words")) / F.sum("words")).alias("weight")
     mean = written(copies.select("words", F.posexplode("weights")).groupBy("pos").agg(weight), "network-weights")
     weights = mean.orderBy("pos").select("weight").toArrow().column(0).to_numpy()
@@ -227,30 +311,29 @@ def document_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         network.set_weights(weights)
     groups = np.log(np.maximum(counts[FREQUENT:], 1))
 
-    def rows(texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[dict]:
-        logs = np.concatenate([[0.0], np.cumsum(network.log_probabilities([numbers for numbers, _ in texts]), dtype=np.float64)])
+    def rows(texts: list[np.ndarray]) -> Iterator[dict]:
+        logs = np.concatenate([[0.0], np.cumsum(network.log_probabilities(texts), dtype=np.float64)])
         end = 0
-        for numbers, hashes in texts:
-            start, end, rare = end, end + len(numbers), numbers >= FREQUENT
-            total = logs[end] - logs[start] - groups[numbers[rare] - FREQUENT].sum()
-            yield {"n_words": len(numbers), "total": float(total), "rare": hashes[rare]}
+        for numbers in texts:
+            start, end = end, end + len(numbers)
+            total = logs[end] - logs[start] - groups[numbers[numbers >= FREQUENT] - FREQUENT].sum()
+            yield {"n_words": len(numbers), "total": float(total)}
 
-    @F.arrow_udf("n_words long, total double, rare array<long>")
+    @F.arrow_udf("n_words long, total double")
     def score(texts: pa.Array) -> pa.Array:
         found, waiting, size = [], [], 0
-        for text in strings(texts):
-            waiting.append(vocabulary.numbers(text))
-            size += len(waiting[-1][0])
-            if size >= AT_ONCE:
+        for numbers in _unpacked(texts):
+            waiting.append(numbers)
+            size += len(numbers)
+            if size >= TOGETHER:
                 found += rows(waiting)
                 waiting, size = [], 0
         found += rows(waiting)
-        return pa.array(found, pa.struct([("n_words", pa.int64()), ("total", pa.float64()), ("rare", pa.list_(pa.int64()))]))
+        return pa.array(found, pa.struct([("n_words", pa.int64()), ("total", pa.float64())]))
 
-    scored = docs.select(F.col(id_col).alias("id"), score(text).alias("s")).select("id", "s.*", F.monotonically_increasing_id().alias("row"))
-    scored = written(scored, "document-scores")
+    scored = written(numbered.select("id", "row", score("numbers").alias("s")).select("id", "row", "s.*"), "document-scores")
     # A rare word's share of its group: its own count, found here, by that of the group, which is in the total already.
-    rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row").agg(F.sum(F.log("times")).alias("shares"))
+    rare = numbered.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row").agg(F.sum(F.log("times")).alias("shares"))
     total = (F.col("total") + F.coalesce("shares", F.lit(0.0))).alias("log_likelihood")
     return (
         scored.join(rare, "row", "left")

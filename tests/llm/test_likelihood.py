@@ -50,6 +50,19 @@ def test_probabilities_of_all_words_add_up_to_one():
     assert contexts(np.arange(8), np.array([3, 4])).tolist() == [[0, 1, 2, 4, 5, 6], [1, 2, 3, 5, 6, 7]]
 
 
+def test_steps_on_words_in_a_row_are_those_on_any_words():
+    rng = np.random.default_rng(5)
+    joined = np.concatenate([np.full(3, EDGE), rng.integers(0, 300, 70), np.full(3, EDGE), rng.integers(0, 300, 50), np.full(3, EDGE)])
+    after = []
+    for in_a_row in (False, True):
+        network = Network(np.arange(EDGE))
+        moments = network._moments()
+        for step in (1, 2):
+            network._step(joined, np.flatnonzero(joined != EDGE), moments, step, 0.01, in_a_row=in_a_row)
+        after.append(moments[1])
+    assert np.abs(after[0]).max() > 1e-3 and np.allclose(*after, atol=1e-6)
+
+
 def test_held_out_text_scores_above_its_shuffled_words(texts):
     rng = random.Random(6)
     held_out = [_sentences(rng, 20) for _ in range(5)]
