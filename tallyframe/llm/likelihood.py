@@ -2,6 +2,7 @@
 
 1. Every word of every document is counted.  The counts stay a distributed table,
    which grows with the corpus.
+   Texts are split into words once; the words' hashes are stored for all steps.
 2. The most frequent words are the network's vocabulary; others are told apart by
    groups of endings.  It starts from stretches of a random sample of documents.
    Then every task trains a copy on all words of its documents, and the mean of
@@ -30,6 +31,10 @@ from tallyframe.llm.words import Words, strings
 #: Words predicted one by one, groups of endings for all others, and the word beyond either end of a text.
 FREQUENT, GROUPS = 3999, 96
 EDGE = FREQUENT + GROUPS
+#: Bits that hold a group's number.
+KEY_BITS = (GROUPS - 1).bit_length()
+#: A word is common if it makes up at least one in COMMON of all words; there are no more than COMMON such words.
+COMMON = 500_000
 #: Words on either side that a prediction sees.
 SIDE = 3
 #: Documents that the network's training starts with, give or take a few, and the most characters of each.
@@ -40,40 +45,51 @@ CLASSES = 64
 TOGETHER, AT_ONCE = 20_000, 4000
 
 
-def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """A hash and the group of endings of each word in lower case."""
+def _words(text: str) -> np.ndarray:
+    """A key of each word in lower case: its hash, with its group of endings in place of the last KEY_BITS bits."""
     words = Words(text.lower())
-    return words.hashes(1).view(np.int64), (words.endings.astype(np.int64) * 40503 % 65536 * GROUPS // 65536).astype(np.int32)
+    groups = words.endings * np.uint16(40503) * np.uint32(GROUPS) >> 16
+    return words.hashes(1).view(np.int64) & -(1 << KEY_BITS) | groups
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_words(text) for text in strings(batch.column(0))]
-        if found:
-            hashes, first, times = np.unique(np.concatenate([h for h, _ in found]), return_index=True, return_counts=True)
-            groups = np.concatenate([g for _, g in found])[first]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(groups), pa.array(times)], names=["word", "ending", "times"])
+        if batch.num_rows:
+            keys = np.sort(np.concatenate(list(_unpacked(batch.column(0), np.int64))))
+            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(np.diff(first, append=len(keys)))], names=["word", "times"])
 
 
 class Vocabulary:
-    """Numbers of words: frequent ones by frequency, then the groups of endings."""
+    """Numbers of words: frequent ones by frequency, then the groups of endings.
+
+    Of further common words it knows how often they come.
+    """
+
+    def __init__(self, frequent: np.ndarray, common: np.ndarray, times: np.ndarray):
+        common, times = common[~np.isin(common, frequent)], times[~np.isin(common, frequent)]
+        keys = np.concatenate([frequent, common])
+        order = np.argsort(keys)
+        self._keys = keys[order]
+        self._numbers = np.concatenate([np.arange(len(frequent)), _group_numbers(common)])[order]
+        self._logs = np.concatenate([np.zeros(len(frequent)), np.log(times)])[order]
+
+    def numbers(self, keys: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+        """The number of each word; the sum of the logarithms of the common ones' counts; and the keys of words that are neither."""
+        if not len(self._keys):
+            return _group_numbers(keys), 0.0, keys
+        at = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
+        known = self._keys[at] == keys
+        return np.where(known, self._numbers[at], _group_numbers(keys)), float(self._logs[at] @ known), keys[~known]
 
-    def __init__(self, frequent: np.ndarray):
-        self._order = np.argsort(frequent)
-        self._sorted = frequent[self._order]
 
-    def numbers(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each word of a text, and the hashes of all."""
-        hashes, groups = _words(text)
-        if not len(self._sorted):
-            return FREQUENT + groups.astype(np.int64), hashes
-        at = np.searchsorted(self._sorted, hashes).clip(max=len(self._sorted) - 1)
-        return np.where(self._sorted[at] == hashes, self._order[at], FREQUENT + groups), hashes
+def _group_numbers(keys: np.ndarray) -> np.ndarray:
+    return FREQUENT + (keys & (1 << KEY_BITS) - 1)
 
 
-def _unpacked(column: pa.Array) -> Iterator[np.ndarray]:
+def _unpacked(column: pa.Array, stored: type) -> Iterator[np.ndarray]:
     """The numbers of each text's words, from the bytes they are stored as."""
-    return (np.frombuffer(numbers.as_buffer(), np.int16).astype(np.int64) for numbers in column)
+    return (np.frombuffer(numbers.as_buffer(), stored).astype(np.int64, copy=False) for numbers in column)
 
 
 def _joined(texts: list[np.ndarray]) -> np.ndarray:
@@ -87,6 +103,44 @@ def contexts(joined: np.ndarray, at: np.ndarray) -> np.ndarray:
     return joined[at[:, None] + np.delete(np.arange(-SIDE, SIDE + 1), SIDE)]
 
 
+def _reuse_memory() -> None:
+    """Once a block of this size was freed, the allocator keeps smaller ones for reuse; fresh memory for each batch costs up to a quarter more."""
+    np.empty(1 << 24, np.uint8)
+
+
+def _windows(rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Every 2 * SIDE + 1 consecutive rows, end to end: windows that do not overlap come together, as a view, with their places."""
+    size = 2 * SIDE + 1
+    for first in range(min(size, len(rows) - size + 1)):
+        count = (len(rows) - first) // size
+        yield slice(first, None, size), rows[first : first + count * size].reshape(count, -1)
+
+
+def _slide(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Every 2 * SIDE + 1 consecutive rows, each times the matrix for its place among them, summed."""
+    found = np.empty((len(rows) - 2 * SIDE, weights.shape[2]), np.float32)
+    for places, windows in _windows(rows):
+        np.matmul(windows, weights.reshape(-1, weights.shape[2]), out=found[places])
+    return found
+
+
+def _over_rows(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b``, some rows at a time, which is faster for many short rows."""
+    whole = len(a) & -64
+    parts = a[:whole].reshape(-1, 64, a.shape[1]).transpose(0, 2, 1) @ b[:whole].reshape(-1, 64, b.shape[1])
+    return parts.sum(axis=0) + a[whole:].T @ b[whole:]
+
+
+def _portions(runs: list[tuple[int, slice]], size: int = 500) -> Iterator[tuple[slice, list[tuple[int, slice]]]]:
+    """Neighbouring runs of rows put together until they have some size: the rows of each portion, and its runs counted from its start."""
+    start, some = 0, []
+    for number, (c, rows) in enumerate(runs, 1):
+        some.append((c, slice(rows.start - start, rows.stop - start)))
+        if rows.stop - start >= size or number == len(runs):
+            yield slice(start, rows.stop), some
+            start, some = rows.stop, []
+
+
 def _exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace logits by their exponentials, up to a factor for each row; returns the sum of each row and the logarithm of the true sum."""
     greatest = logits.max(initial=0)
@@ -106,7 +160,9 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(target: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
-    """Add each row to the row of ``target`` that its number names; numbers may repeat."""
+    """Add each row, of an even length, to the row of ``target`` that its number names; numbers may repeat."""
+    # Two numbers at a time, as the parts of a complex one.
+    target, rows = target.view(np.complex64), rows.view(np.complex64)
     width = target.shape[1]
     np.add.at(target.ravel(), (numbers[:, None] * width + np.arange(width)).ravel(), rows.ravel())
 
@@ -119,8 +175,10 @@ class Network:
         start = np.log(np.pad(counts[:EDGE], (0, members * CLASSES - EDGE)).reshape(CLASSES, members) + 0.1)
         shapes = {"embed": (EDGE + 1, width), "in": (2 * SIDE * width, hidden), "class": (hidden, CLASSES), "member": (CLASSES, hidden, members)}
         self.p = {k: rng.normal(0, 0.1 if k != "in" else 0.1 / np.sqrt(SIDE), s).astype(np.float32) for k, s in shapes.items()}
-        self.p |= {"hidden_bias": np.zeros(hidden, np.float32), "member_bias": start.astype(np.float32)}
-        self.p["class_bias"] = np.log(np.exp(start).sum(axis=1)).astype(np.float32)
+        self.p["hidden_bias"] = np.zeros(hidden, np.float32)
+        # The last row of these is the bias: the hidden layer ends with a 1.
+        self.p["class"] = np.vstack([self.p["class"], np.log(np.exp(start).sum(axis=1))]).astype(np.float32)
+        self.p["member"] = np.concatenate([self.p["member"], start[:, None]], axis=1).astype(np.float32)
         self.members = members
 
     def _by_class(self, own: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
@@ -134,25 +192,35 @@ class Network:
         inside = np.empty((len(layer), self.members), np.float32)
         for c, rows in runs:
             np.matmul(layer[rows], self.p["member"][c], out=inside[rows])
-            inside[rows] += self.p["member_bias"][c]
         return inside
 
+    def _around(self) -> np.ndarray:
+        """The weights from each place around a word to the hidden layer, with zeros for the word's own place."""
+        weights = self.p["in"].reshape(2 * SIDE, -1, self.p["in"].shape[1])
+        return np.concatenate([weights[:SIDE], np.zeros_like(weights[:1]), weights[SIDE:]])
+
+    def _layer(self, sums: np.ndarray) -> np.ndarray:
+        """The hidden layer, and a 1 after it, from what the words around add up to."""
+        layer = np.ones((len(sums), sums.shape[1] + 1), np.float32)
+        sums += self.p["hidden_bias"]
+        np.tanh(sums, out=layer[:, :-1])
+        return layer
+
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log-probability of each word of some texts, one after another, between the words around it."""
+        _reuse_memory()
         joined = _joined(texts)
         places = np.flatnonzero(joined != EDGE)
         found = np.zeros(len(places), np.float32)
-        # What each word adds to the hidden layer from each of the places around.
-        parts = [self.p["embed"] @ part for part in np.split(self.p["in"], 2 * SIDE)] if len(places) else []
+        around = self._around()
         for start in range(0, len(places), AT_ONCE):
             at = places[start : start + AT_ONCE]
             order, runs = self._by_class(joined[at])
-            at = at[order]
-            own, near, every = joined[at], contexts(joined, at), np.arange(len(at))
-            layer = np.tanh(sum((part.take(near[:, k], axis=0) for k, part in enumerate(parts)), self.p["hidden_bias"]))
+            sums = _slide(self.p["embed"].take(joined[at[0] - SIDE : at[-1] + SIDE + 1], axis=0), around)
+            layer = self._layer(sums.take(at[order] - at[0], axis=0))
+            own, every = joined[at[order]], np.arange(len(at))
             logs = np.zeros(len(at), np.float32)
-            outer = layer @ self.p["class"] + self.p["class_bias"]
-            for logits, picked in ((outer, own // self.members), (self._member_logits(layer, runs), own % self.members)):
+            for logits, picked in ((layer @ self.p["class"], own // self.members), (self._member_logits(layer, runs), own % self.members)):
                 logs += logits[every, picked]
                 logs -= _exponentials(logits)[1]
             found[start + order] = logs
@@ -194,70 +262,81 @@ class Network:
         return {k: part.reshape(v.shape) for (k, v), part in zip(self.p.items(), parts, strict=True)}
 
     def _moments(self) -> np.ndarray:
-        """The weights, which the network then shares, their mean slopes and squares, and room for two more such rows."""
-        rows = np.zeros((5, sum(v.size for v in self.p.values())), np.float32)
+        """The weights, which the network then shares, their mean slopes and squares, and room for new slopes."""
+        rows = np.zeros((4, sum(v.size for v in self.p.values())), np.float32)
         rows[0] = self.weights()
         self.p = self._parts(rows[0])
-        # Once a block of this size was freed, the allocator keeps smaller ones for reuse; fresh memory for each step costs a quarter more.
-        np.empty(1 << 24, np.uint8)
+        _reuse_memory()
         return rows
 
     def _step(self, joined: np.ndarray, at: np.ndarray, moments: np.ndarray, step: int, pace: float, in_a_row: bool = False) -> None:
         """One step of Adam on the words at some places, which are all different if they are ``in_a_row``."""
-        p, batch, (weights, mean, square, slopes, room) = self.p, len(at), moments
+        p, batch, (weights, _, _, slopes) = self.p, len(at), moments
         slopes.fill(0)
         g = self._parts(slopes)
         order, runs = self._by_class(joined[at])
+        first, last = at[0], at[-1]
         at = at[order]
-        near, own, every = contexts(joined, at), joined[at], np.arange(batch)
-        inputs = p["embed"].take(near, axis=0).reshape(batch, -1)
-        layer = np.tanh(inputs @ p["in"] + p["hidden_bias"])
-        error = _softmax(layer @ p["class"] + p["class_bias"])
+        own = joined[at]
+        near = joined[first - SIDE : last + SIDE + 1] if in_a_row else contexts(joined, at)
+        inputs = p["embed"].take(near, axis=0)
+        if in_a_row:
+            around = self._around()
+            layer = self._layer(_slide(inputs, around).take(at - first, axis=0))
+        else:
+            inputs = inputs.reshape(batch, -1)
+            layer = self._layer(inputs @ p["in"])
+        back = np.empty((batch, layer.shape[1] - 1), np.float32)
+        for some, runs in _portions(runs):
+            self._output_slopes(layer[some], own[some], runs, g, back[some])
+        back *= 1 - layer[:, :-1] ** 2
+        np.sum(back, axis=0, out=g["hidden_bias"])
+        if in_a_row:
+            # By place, with zeros where no word is and beyond either end.
+            spread = np.zeros((len(near) + 2 * SIDE, back.shape[1]), np.float32)
+            spread[at - first + 2 * SIDE] = back
+            slope = sum(_over_rows(windows, spread[2 * SIDE : -2 * SIDE][places]) for places, windows in _windows(inputs))
+            g["in"][:] = np.delete(slope.reshape(around.shape), SIDE, axis=0).reshape(g["in"].shape)
+            _add_rows(g["embed"], near, _slide(spread, around[::-1].transpose(0, 2, 1)))
+        else:
+            np.matmul(inputs.T, back, out=g["in"])
+            _add_rows(g["embed"], near.ravel(), (back @ p["in"].T).reshape(near.size, -1))
+        # A part of the weights at a time, which stays in the processor's cache.
+        for start in range(0, len(weights), 1 << 14):
+            self._adam(moments[:, start : start + (1 << 14)], batch, step, pace)
+
+    def _output_slopes(self, layer: np.ndarray, own: np.ndarray, runs: list[tuple[int, slice]], g: dict[str, np.ndarray], back: np.ndarray) -> None:
+        """Add some words' slopes of the output weights to ``g``; ``back`` takes those of the hidden layer."""
+        p, every = self.p, np.arange(len(own))
+        error = _softmax(layer @ p["class"])
         error[every, own // self.members] -= 1
+        g["class"] += _over_rows(layer, error)
+        np.matmul(error, p["class"][:-1].T, out=back)
         inside = _softmax(self._member_logits(layer, runs))
         inside[every, own % self.members] -= 1
-        ones = np.ones(batch, np.float32)
-        np.matmul(layer.T, error, out=g["class"])
-        np.matmul(ones, error, out=g["class_bias"])
-        back = error @ p["class"].T
         for c, rows in runs:
             np.matmul(layer[rows].T, inside[rows], out=g["member"][c])
-            np.matmul(ones[rows], inside[rows], out=g["member_bias"][c])
-            back[rows] += inside[rows] @ p["member"][c].T
-        back *= 1 - layer**2
-        np.matmul(inputs.T, back, out=g["in"])
-        np.matmul(ones, back, out=g["hidden_bias"])
-        if in_a_row:
-            _add_rows(g["embed"], *self._slopes_by_place(joined, at, back))
-        else:
-            _add_rows(g["embed"], near.ravel(), (back @ p["in"].T).reshape(near.size, -1))
-        slopes /= batch
+            back[rows] += inside[rows] @ p["member"][c, :-1].T
+
+    @staticmethod
+    def _adam(moments: np.ndarray, batch: int, step: int, pace: float) -> None:
+        """Move some weights against their slopes, which are sums over a batch."""
+        weights, mean, square, slopes = moments
+        room = slopes * np.float32(0.1 / batch)
         mean *= 0.9
-        mean += np.multiply(slopes, 0.1, out=room)
-        slopes *= slopes
+        mean += room
+        # A hundredth of the squared slope is the square of a tenth of it.
+        room *= room
         square *= 0.99
-        square += np.multiply(slopes, 0.01, out=room)
+        square += room
         np.sqrt(square, out=room)
-        room *= (1 - 0.99**step) ** -0.5
-        room += 1e-6
+        # Both means are too small at first, by known factors.
+        late = (1 - 0.99**step) ** 0.5
+        room += 1e-6 * late
         np.divide(mean, room, out=room)
-        room *= pace / (1 - 0.9**step)
+        room *= pace * late / (1 - 0.9**step)
         weights -= room
 
-    def _slopes_by_place(self, joined: np.ndarray, at: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words around a run of different places, and the slopes of their embeddings.
-
-        A word is seen from 2 * SIDE places, whose shares are summed here first.
-        """
-        first, last = at.min() - SIDE, at.max() + SIDE + 1
-        spread = np.zeros((last - first + 2 * SIDE, back.shape[1]), np.float32)
-        spread[at - first + SIDE] = back
-        shares = np.split(spread @ self.p["in"].T, 2 * SIDE, axis=1)
-        seen = np.zeros((last - first, shares[0].shape[1]), np.float32)
-        for share, shift in zip(shares, np.delete(np.arange(-SIDE, SIDE + 1), SIDE), strict=True):
-            seen += share[SIDE - shift : SIDE - shift + len(seen)]
-        return joined[first:last], seen
-
 
 def document_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document: ``id, n_words, log_likelihood, mean_log_probability`` (null without words).
@@ -267,39 +346,47 @@ def document_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     by a hash of id and text, only give the training its start.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    counted = docs.select(text.alias("text")).mapInArrow(_count_words, "word long, ending int, times long")
-    words = written(counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("times").alias("times")), "word-counts")
+
+    @F.arrow_udf("binary")
+    def keys(texts: pa.Array) -> pa.Array:
+        return pa.array([_words(text).tobytes() for text in strings(texts)], pa.binary())
+
+    keyed = written(docs.select(F.col(id_col).alias("id"), keys(text).alias("keys"), F.monotonically_increasing_id().alias("row")), "word-keys")
+    counted = keyed.select("keys").mapInArrow(_count_words, "word long, times long")
+    words = written(counted.groupBy("word").agg(F.sum("times").alias("times")), "word-counts")
 
     # Written first, the list is put together by a task; a plain collect would send every task's own list to the driver.
     frequent = written(words.orderBy(F.col("times").desc(), "word").limit(FREQUENT), "frequent-words")
     frequent = frequent.orderBy(F.col("times").desc(), "word").collect()
     counts = np.zeros(EDGE, dtype=np.int64)
-    for ending, times in words.groupBy("ending").agg(F.sum("times")).collect():
+    group = F.col("word").bitwiseAND((1 << KEY_BITS) - 1)
+    for ending, times in words.groupBy(group).agg(F.sum("times")).collect():
         counts[FREQUENT + ending] = times
     for number, row in enumerate(frequent):
         counts[number] = row.times
-        counts[FREQUENT + row.ending] -= row.times
-    vocabulary, network = Vocabulary(np.array([r.word for r in frequent], dtype=np.int64)), Network(counts)
+        counts[FREQUENT + (row.word & (1 << KEY_BITS) - 1)] -= row.times
+    common = words.filter(F.col("times") * COMMON >= int(counts.sum())).toArrow()
+    vocabulary = Vocabulary(np.array([r.word for r in frequent], dtype=np.int64), *(column.to_numpy() for column in common.columns))
+    network = Network(counts)
 
     chosen = F.xxhash64(F.col(id_col).cast("string"), text)
     start = F.pmod(chosen, F.greatest(F.length(text) - STRETCH, F.lit(0)) + 1).cast("int") + 1
     # A share of all hashes that about SAMPLE documents have; the limit only matters if very many of these are equal.
     share = int(min(1.0, SAMPLE / max(1, docs.count())) * (1 << 62))
     sample = docs.filter(F.shiftrightunsigned(chosen, 2) <= share).select(F.substring(text, start, F.lit(STRETCH)).alias("text"))
-    network.train([vocabulary.numbers(r.text)[0] for r in sample.limit(2 * SAMPLE).collect()])
+    network.train([vocabulary.numbers(_words(r.text))[0] for r in sample.limit(2 * SAMPLE).collect()])
 
-    @F.arrow_udf("numbers binary, rare array<long>")
-    def number(texts: pa.Array) -> pa.Array:
-        found = (vocabulary.numbers(text) for text in strings(texts))
-        rows = [{"numbers": numbers.astype(np.int16).tobytes(), "rare": hashes[numbers >= FREQUENT]} for numbers, hashes in found]
-        return pa.array(rows, pa.struct([("numbers", pa.binary()), ("rare", pa.list_(pa.int64()))]))
+    @F.arrow_udf("numbers binary, shares double, rare array<long>")
+    def number(keys: pa.Array) -> pa.Array:
+        numbers, shares, rare = zip(*(vocabulary.numbers(k) for k in _unpacked(keys, np.int64)), strict=True) if len(keys) else ((),) * 3
+        columns = [pa.array([n.astype(np.int16).tobytes() for n in numbers], pa.binary()), pa.array(shares, pa.float64()), pa.array(rare, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["numbers", "shares", "rare"])
 
-    numbered = docs.select(F.col(id_col).alias("id"), number(text).alias("w")).select("id", "w.*", F.monotonically_increasing_id().alias("row"))
-    numbered = written(numbered, "numbered-words")
+    numbered = written(keyed.select("id", "row", number("keys").alias("w")).select("id", "row", "w.*"), "numbered-words")
 
     def refined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = copy.deepcopy(network)
-        words = own.refine(numbers for batch in batches for numbers in _unpacked(batch.column(0)))
+        words = own.refine(numbers for batch in batches for numbers in _unpacked(batch.column(0), np.int16))
         if words:
             yield pa.RecordBatch.from_arrays([pa.array([own.weights()]), pa.array([words])], names=["weights", "words"])
 
@@ -322,7 +409,7 @@ def document_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     @F.arrow_udf("n_words long, total double")
     def score(texts: pa.Array) -> pa.Array:
         found, waiting, size = [], [], 0
-        for numbers in _unpacked(texts):
+        for numbers in _unpacked(texts, np.int16):
             waiting.append(numbers)
             size += len(numbers)
             if size >= TOGETHER:
@@ -331,10 +418,12 @@ def document_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         found += rows(waiting)
         return pa.array(found, pa.struct([("n_words", pa.int64()), ("total", pa.float64())]))
 
-    scored = written(numbered.select("id", "row", score("numbers").alias("s")).select("id", "row", "s.*"), "document-scores")
-    # A rare word's share of its group: its own count, found here, by that of the group, which is in the total already.
-    rare = numbered.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row").agg(F.sum(F.log("times")).alias("shares"))
-    total = (F.col("total") + F.coalesce("shares", F.lit(0.0))).alias("log_likelihood")
+    scored = written(numbered.select("id", "row", "shares", score("numbers").alias("s")).select("id", "row", "shares", "s.*"), "document-scores")
+    # A word's share of its group: its own count by that of the group, which is in the total already.  Common words' counts were at hand; the rest are found here.
+    # A word that comes once adds the logarithm of 1.
+    repeated = words.filter("times > 1")
+    rare = numbered.select("row", F.explode("rare").alias("word")).join(repeated, "word").groupBy("row").agg(F.sum(F.log("times")).alias("rare_shares"))
+    total = (F.col("total") + F.col("shares") + F.coalesce("rare_shares", F.lit(0.0))).alias("log_likelihood")
     return (
         scored.join(rare, "row", "left")
         .select(F.col("id").alias(id_col), "n_words", total)

@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from tallyframe.llm import likelihood
-from tallyframe.llm.likelihood import EDGE, Network, contexts, document_scores
+from tallyframe.llm.likelihood import EDGE, FREQUENT, Network, Vocabulary, contexts, document_scores
 
 
 def _sentences(rng, count):
@@ -93,3 +93,20 @@ def test_words_outside_the_vocabulary_share_their_group(texts):
     rows = [common, common, common, "zzabq", "zzabq", "zzcbq"]
     got = {r.doc_id: r.log_likelihood for r in document_scores(texts(*rows)).collect()}
     assert abs(got[3] - got[5] - np.log(2)) < 1e-6 and got[3] == got[4]
+
+
+def test_counts_of_common_words_need_no_join():
+    frequent, common, rare = np.array([5 << 7]), np.array([5 << 7, 6 << 7 | 3]), 7 << 7 | 4
+    numbers, logs, left = Vocabulary(frequent, common, np.array([90, 20])).numbers(np.array([common[1], rare, frequent[0], common[1]]))
+    assert numbers.tolist() == [FREQUENT + 3, FREQUENT + 4, 0, FREQUENT + 3]
+    assert abs(logs - 2 * np.log(20)) < 1e-9 and left.tolist() == [rare]
+
+
+def test_scores_are_the_same_whichever_words_are_common(texts, monkeypatch):
+    common = " ".join(f"w{i}x{i}" for i in range(5000))
+    docs = texts(common, common, "zzabq zzabq zzcbq", "zzabq", None)
+    scores = []
+    for least in (likelihood.COMMON, 0):
+        monkeypatch.setattr(likelihood, "COMMON", least)
+        scores.append([r.log_likelihood for r in document_scores(docs).orderBy("doc_id").collect()])
+    assert np.allclose(*scores, rtol=1e-6)
